@@ -87,7 +87,7 @@ class EntityJson:
         unknown = F.size(F.array_except(keys, allowed)) > 0
 
         def ftype(name: str) -> Column:
-            return F.schema_of_variant(F.variant_get(parsed, f"$.{name}"))
+            return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
 
         bad_types = []
         for name in self.string_fields:

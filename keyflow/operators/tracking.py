@@ -8,6 +8,8 @@ very active entity is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +114,19 @@ def distance_totals(moved: DataFrame) -> DataFrame:
     )
 
 
-def accumulate(roster: DataFrame, steps: DataFrame, seq_width: int = config.SEQ_BUCKET) -> DataFrame:
+def accumulate(
+    roster: DataFrame,
+    steps: DataFrame,
+    seq_width: int = config.SEQ_BUCKET,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """(id, seq, latitude, longitude): the start point plus all displacements up to each step.
 
-    Copies of a step share (id, seq) and count once; steps of unknown ids are dropped.
+    Copies of a step share (id, seq) and count once; steps of unknown ids are
+    dropped. `carry` names roster columns to keep beside each position.
     """
     distinct_steps = steps.dropDuplicates(["id", "seq"]).select("id", "seq", "dlat", "dlon")
-    start = roster.select("id", F.col("latitude").alias("lat0"), F.col("longitude").alias("lon0"))
+    start = roster.select("id", *carry, F.col("latitude").alias("lat0"), F.col("longitude").alias("lon0"))
     known = distinct_steps.join(start, "id")
     summed = running_aggregates(
         known,
@@ -130,6 +138,7 @@ def accumulate(roster: DataFrame, steps: DataFrame, seq_width: int = config.SEQ_
     return summed.select(
         "id",
         "seq",
+        *carry,
         (F.col("lat0") + F.col("sum_dlat")).alias("latitude"),
         (F.col("lon0") + F.col("sum_dlon")).alias("longitude"),
     )
