@@ -83,3 +83,32 @@ def window_changelog(words: DataFrame, width: str = config.WINDOW, bucket_ms: in
         bucket=time_bucket("timestamp", bucket_ms),
         aggs={"count": ("sum", F.lit(1).cast("bigint"))},
     ).select("partition", "offset", "pos", "window_start", "word", "count")
+
+
+def per_task_window_counts(
+    words: DataFrame,
+    tasks: int,
+    width: str = config.WINDOW,
+    offset_width: int = config.OFFSET_BUCKET,
+) -> DataFrame:
+    """Windowed word counts with stream time kept per task after regrouping by word.
+
+    After a repartition by word, each of `tasks` tasks keeps its own stream
+    time over the tokens it receives, in source arrival order (offset, then
+    partition and position). A token is dropped when its window end is at or
+    before its task's stream time. This is how a no-grace windowed count
+    behaves downstream of a shuffle on several partitions; the result depends
+    on `tasks`, unlike the per-source-partition rule.
+    """
+    routed = words.withColumn("task", F.pmod(F.xxhash64("word"), F.lit(tasks)))
+    scanned = running_aggregates(
+        routed,
+        keys=["task"],
+        order=["offset", "partition", "pos"],
+        bucket=offset_bucket("offset", offset_width),
+        aggs={"stream_time": ("max", F.col("timestamp"))},
+        inclusive=False,
+    )
+    window_end = F.window("timestamp", width).end
+    kept = scanned.where(F.col("stream_time").isNull() | (window_end > F.col("stream_time")))
+    return tumbling_counts(kept, width)

@@ -157,6 +157,12 @@ def encode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out.path)
 
 
+ENCODE_COUNTS_SQL = (
+    f"WITH {S.WORDS}, c AS (SELECT word, count(*) AS n FROM words GROUP BY word) "
+    "SELECT word AS key, unhex(lpad(hex(n), 16, '0')) AS value FROM c"
+)
+
+
 def tumbling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per 5-second window of record time; nothing dropped as late."""
     return W.tumbling_counts(T.lower_tokens(_lines(spark, tables_dir)))
@@ -228,3 +234,13 @@ APPROX_DISTINCT_WORDS_PER_WINDOW_SQL = (
     f"WITH {S.WORDS} SELECT to_timestamp((epoch_ms(\"timestamp\") // 5000) * 5) AS window_start, "
     "CAST(count(DISTINCT word) AS DOUBLE) AS words_estimate FROM words GROUP BY 1"
 )
+
+
+# Tasks after the regrouping shuffle: the text topic's partition count.
+REGROUP_TASKS = 6
+
+
+def windowed_count_repartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed word counts with stream time kept per word-regrouped task (6 tasks)."""
+    words = T.lower_tokens(_lines(spark, tables_dir))
+    return W.per_task_window_counts(words, REGROUP_TASKS)

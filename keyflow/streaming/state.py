@@ -1,0 +1,149 @@
+"""Per-key state for applyInPandasWithState, used where built-in streaming operators fall short.
+
+Spark delivers a key's rows of one micro-batch in chunks and unordered, so
+each function joins the chunks and sorts them by the key's order before
+folding them into the state. Every fold is vectorised with pandas over the
+batch; no function loops over rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to Python workers by value, so executors need only
+# pandas and numpy installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CITY_DELTAS_SCHEMA = "city string, delta bigint"
+CITY_STATE_SCHEMA = "offset bigint, city string"
+
+
+def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Net count changes of one user's batch: -1 for the old city, +1 for the new.
+
+    The state is the (offset, city) of the latest record applied. A record at
+    or below that offset, such as a re-landed copy, changes nothing; every
+    city a record names still gets a 0 row, so an emptied city keeps its row.
+    """
+    batch = pd.concat(list(chunks), ignore_index=True)
+    applied, city = state.get if state.exists else (-1, None)
+    rows = [(c, 0) for c in batch["value"].dropna().unique()]
+    newer = batch[batch["offset"] > applied]
+    if len(newer):
+        top = newer.loc[newer["offset"].idxmax()]
+        new_city = None if pd.isna(top["value"]) else top["value"]
+        if city is not None:
+            rows.append((city, -1))
+        if new_city is not None:
+            rows.append((new_city, 1))
+        state.update((int(top["offset"]), new_city))
+    yield pd.DataFrame(rows, columns=["city", "delta"]).astype({"delta": "int64"})
+
+
+LATE_STATE_SCHEMA = "stream_time_us bigint"
+
+
+def late_filter(columns: list[str]):
+    """A state function keeping one partition's on-time token-bearing records.
+
+    Rows carry ts_us and end_us (record time and window end, epoch
+    microseconds). Stream time is the running maximum of earlier record
+    times in offset order, continued from the state across batches; a record
+    whose window end is at or before it is dropped.
+    """
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(chunks), ignore_index=True).sort_values("offset", kind="stable")
+        before = state.get[0] if state.exists else None
+        earlier = batch["ts_us"].cummax().shift(1)
+        if before is not None:
+            earlier = earlier.fillna(before).clip(lower=before)
+        late = (batch["end_us"] <= earlier).fillna(False)
+        top = int(batch["ts_us"].max())
+        state.update((top if before is None else max(before, top),))
+        yield batch.loc[~late, columns]
+
+    return fold
+
+
+TRACK_SCHEMA = (
+    "kind string, partition int, offset bigint, id string, distance double, name string, age int, "
+    "course string, latitude double, longitude double, timestamp timestamp"
+)
+TRACK_STATE_SCHEMA = "ts_us bigint, partition int, offset bigint, latitude double, longitude double"
+
+
+def track_entity(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Movements of one entity since the previous batch, and its latest state.
+
+    The state is the last entity applied: its order (time, partition,
+    offset) and position. Rows not after it, such as copies, are skipped.
+    Emits kind 'move' rows with the planar distance and one kind 'state' row
+    holding the latest whole entity.
+    """
+    batch = (
+        pd.concat(list(chunks), ignore_index=True)
+        .drop_duplicates(["partition", "offset"])
+        .sort_values(["ts_us", "partition", "offset"], kind="stable")
+    )
+    prev_lat = batch["latitude"].shift(1)
+    prev_lon = batch["longitude"].shift(1)
+    if state.exists:
+        s_ts, s_p, s_o, s_lat, s_lon = state.get
+        after = (batch["ts_us"] > s_ts) | (
+            (batch["ts_us"] == s_ts) & ((batch["partition"] > s_p) | ((batch["partition"] == s_p) & (batch["offset"] > s_o)))
+        )
+        batch = batch[after]
+        prev_lat = batch["latitude"].shift(1)
+        prev_lon = batch["longitude"].shift(1)
+        if len(batch):
+            prev_lat.iloc[0] = s_lat
+            prev_lon.iloc[0] = s_lon
+    if not len(batch):
+        return
+    dlat = batch["latitude"] - prev_lat
+    dlon = batch["longitude"] - prev_lon
+    moved = batch.assign(kind="move", distance=np.sqrt(dlat * dlat + dlon * dlon))
+    moved = moved[prev_lat.notna()]
+    last = batch.iloc[[-1]].assign(kind="state", distance=np.nan)
+    cols = ["kind", "partition", "offset", "id", "distance", "name", "age", "course", "latitude", "longitude", "timestamp"]
+    row = last.iloc[0]
+    state.update((int(row["ts_us"]), int(row["partition"]), int(row["offset"]), float(row["latitude"]), float(row["longitude"])))
+    yield pd.concat([moved[cols], last[cols]], ignore_index=True)
+
+
+ENRICH_SCHEMA = "partition int, offset bigint, user string, city string, temperature string, timestamp timestamp"
+ENRICH_STATE_SCHEMA = "known boolean, temperature string"
+
+
+def enrich_from_table(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Location events of one city with the temperature current when they are processed.
+
+    Table rows (side 0) replace the city's temperature, a null deleting it;
+    events (side 1) take the latest one applied before them, in (time,
+    side, offset) order inside the batch and from the state across batches.
+    """
+    batch = (
+        pd.concat(list(chunks), ignore_index=True)
+        .drop_duplicates(["side", "partition", "offset"])
+        .sort_values(["ts_us", "side", "offset"], kind="stable")
+    )
+    known, current = state.get if state.exists else (False, None)
+    is_table = (batch["side"] == 0).to_numpy()
+    last_table_row = pd.Series(np.where(is_table, np.arange(len(batch)), np.nan)).ffill().to_numpy()
+    values = batch["value"].to_numpy(dtype=object)
+    temps = np.full(len(batch), current if known else None, dtype=object)
+    seen = ~np.isnan(last_table_row)
+    temps[seen] = values[last_table_row[seen].astype(int)]
+    events = batch.assign(temperature=temps)[~is_table]
+    events = events[pd.notna(events["temperature"])]
+    if is_table.any():
+        last = values[np.flatnonzero(is_table)[-1]]
+        state.update((True, None if pd.isna(last) else last))
+    out = events.rename(columns={"key": "user", "city_key": "city"})
+    yield out[["partition", "offset", "user", "city", "temperature", "timestamp"]]
