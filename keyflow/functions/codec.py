@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,9 +44,13 @@ class EntityJson:
 
     `string_fields`, `int_fields` and `number_fields` name the allowed fields
     by JSON type; missing or null numbers read as 0, missing strings as null.
-    Parsing uses Spark's variant type, so every check is a built-in expression.
+    Each payload is parsed once into Spark's variant type and cast to a map
+    of field variants; every check and field then reads that map, so the
+    whole decoder is built-in expressions over one parse.
     """
 
+    TEXT, PARSED, FIELDS = "_json_text", "_json", "_json_fields"
+
     def __init__(
         self,
         string_fields: Sequence[str],
@@ -59,72 +63,70 @@ class EntityJson:
         self.number_fields = list(number_fields)
         self.order = list(order)
 
-    def _parts(self, payload: Column):
-        text = payload.cast("string")
-        trimmed = F.regexp_replace(text, f"^{_BLANKS}+|{_BLANKS}+$", "")
-        parsed = F.try_parse_json(text)
-        return text, trimmed, parsed
+    def parse(self, df: DataFrame, payload: str = "value") -> DataFrame:
+        """Add the parsed payload columns that `reason` and `fields` read."""
+        text = F.col(payload).cast("string")
+        staged = df.withColumn(self.TEXT, text).withColumn(self.PARSED, F.try_parse_json(F.col(self.TEXT)))
+        return staged.withColumn(
+            self.FIELDS, F.try_variant_get(F.col(self.PARSED), "$", "map<string,variant>")
+        )
+
+    def drop_parsed(self, df: DataFrame) -> DataFrame:
+        return df.drop(self.TEXT, self.PARSED, self.FIELDS)
 
     def is_null_entity(self, payload: Column) -> Column:
         """A null payload, or the JSON text null with blanks around it."""
-        text = payload.cast("string")
-        return payload.isNull() | text.rlike(f"^{_BLANKS}*null{_BLANKS}*$")
+        return payload.isNull() | F.col(self.TEXT).rlike(f"^{_BLANKS}*null{_BLANKS}*$")
 
     def reason(self, payload: Column) -> Column:
         """Why `payload` cannot be decoded, or null when it can (or is a null entity)."""
-        text, trimmed, parsed = self._parts(payload)
+        text, parsed, fields = F.col(self.TEXT), F.col(self.PARSED), F.col(self.FIELDS)
+        blank = text.rlike(f"^{_BLANKS}*$")
+        first_char = F.regexp_extract(text, f"^{_BLANKS}*(.)", 1)
+        last_char = F.regexp_extract(text, f"(.){_BLANKS}*$", 1)
         # Spark's JSON parsers stop after the first value; a one-element array
         # around the text, with matching first and last characters, proves the
         # text is exactly one complete value.
         wrapped_len = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-        brackets_match = ~(trimmed.startswith("{") & ~trimmed.endswith("}")) & ~(
-            trimmed.startswith("[") & ~trimmed.endswith("]")
-        )
+        brackets_match = ~((first_char == "{") & (last_char != "}")) & ~((first_char == "[") & (last_char != "]"))
         one_value = parsed.isNotNull() & (F.coalesce(wrapped_len, F.lit(0)) == 1) & brackets_match
-        kind = F.schema_of_variant(parsed)
         allowed = F.array(*[F.lit(f) for f in self.order])
-        keys = F.json_object_keys(text)
-        unknown = F.size(F.array_except(keys, allowed)) > 0
+        unknown = F.size(F.array_except(F.map_keys(fields), allowed)) > 0
 
         def ftype(name: str) -> Column:
-            return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+            return F.schema_of_variant(fields[name])
 
-        bad_types = []
+        wrong = F.lit(False)
         for name in self.string_fields:
             t = ftype(name)
-            bad_types.append(~(t.isNull() | t.isin("STRING", "VOID")))
+            wrong = wrong | ~(t.isNull() | t.isin("STRING", "VOID"))
         for name in self.int_fields:
             t = ftype(name)
-            fits = F.try_variant_get(parsed, f"$.{name}", "int").isNotNull()
-            bad_types.append(~(t.isNull() | (t == "VOID") | ((t == "BIGINT") & fits)))
+            fits = F.try_variant_get(fields[name], "$", "int").isNotNull()
+            wrong = wrong | ~(t.isNull() | (t == "VOID") | ((t == "BIGINT") & fits))
         for name in self.number_fields:
             t = ftype(name)
-            bad_types.append(
-                ~(t.isNull() | t.isin("VOID", "BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"))
-            )
-        wrong = F.lit(False)
-        for b in bad_types:
-            wrong = wrong | b
+            wrong = wrong | ~(t.isNull() | t.isin("VOID", "BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"))
         return (
             F.when(self.is_null_entity(payload), F.lit(None).cast("string"))
-            .when((F.length(payload) == 0) | (trimmed == ""), F.lit(EMPTY))
+            .when((F.length(payload) == 0) | blank, F.lit(EMPTY))
             .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
             .when(~one_value, F.lit(MALFORMED))
-            .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
+            .when(fields.isNull(), F.lit(NOT_OBJECT))
             .when(unknown, F.lit(UNKNOWN_FIELD))
             .when(wrong, F.lit(WRONG_TYPE))
         )
 
-    def fields(self, payload: Column) -> list[Column]:
+    def fields(self) -> list[Column]:
         """Typed fields of a decodable payload, in declared order."""
-        _, _, parsed = self._parts(payload)
+        fields = F.col(self.FIELDS)
         cols = {}
         for name in self.string_fields:
-            cols[name] = F.try_variant_get(parsed, f"$.{name}", "string")
+            cols[name] = F.try_variant_get(fields[name], "$", "string")
         for name in self.int_fields:
-            cols[name] = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "int"), F.lit(0))
+            cols[name] = F.coalesce(F.try_variant_get(fields[name], "$", "int"), F.lit(0))
         for name in self.number_fields:
-            cols[name] = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "double"), F.lit(0.0))
+            cols[name] = F.coalesce(F.try_variant_get(fields[name], "$", "double"), F.lit(0.0))
         return [cols[n].alias(n) for n in self.order]
 
 

@@ -9,8 +9,10 @@ column that never decreases along the order (an offset range, a time slice):
    where a hot key has one row per bucket, not one per record;
 3. finish inside each (key, bucket) and combine with the prefix.
 
-The big side is shuffled once, on (key, bucket); the join with the prefix
-table and the window in step 3 share that partitioning. Keys must be non-null.
+The input is repartitioned once on (key, bucket). Steps 1 and 3 both read
+that one exchange, which Spark reuses, so the input is computed and
+shuffled once; the join with the prefix table and the window in step 3 keep
+its partitioning. Keys must be non-null.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ def running_aggregates(
     """
     keys = list(keys)
     parts = keys + [_BUCKET]
-    staged = df.withColumn(_BUCKET, bucket)
+    staged = df.withColumn(_BUCKET, bucket).repartition(*parts)
     values = {name: (how, F.col(v) if isinstance(v, str) else v) for name, (how, v) in aggs.items()}
 
     totals = staged.groupBy(*parts).agg(
@@ -102,7 +104,7 @@ def previous_values(
     """
     keys = list(keys)
     parts = keys + [_BUCKET]
-    staged = df.withColumn(_BUCKET, bucket)
+    staged = df.withColumn(_BUCKET, bucket).repartition(*parts)
     payload = F.struct(*[F.col(v) for v in values])
     order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
 

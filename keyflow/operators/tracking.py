@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow import config
@@ -23,31 +23,54 @@ ENTITY_ORDER = ["timestamp", "partition", "offset"]
 
 
 def classify(records: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
-    """Records with is_null and reason (null when decodable) added."""
-    return records.withColumn("is_null", codec.is_null_entity(F.col("value"))).withColumn(
+    """Records with is_null and reason (null when decodable) added, payload parsed once.
+
+    The parsed payload stays in hidden columns for `decoded`, `quarantine`
+    and `strict`, which select from them.
+    """
+    parsed = codec.parse(records)
+    return parsed.withColumn("is_null", codec.is_null_entity(F.col("value"))).withColumn(
         "reason", codec.reason(F.col("value"))
     )
 
 
+def _rows_where(df: DataFrame, keep: Column, cols: list[Column], otherwise: Column | None = None) -> DataFrame:
+    """Rows of `df` where `keep` holds, as `cols`.
+
+    A plain filter on a derived column is pushed below the projection that
+    derives it, and the optimizer then repeats the payload parse inside the
+    filter. Emitting a one-row or empty array and inlining it is a boundary
+    no predicate crosses, so each payload is parsed exactly once.
+    """
+    rows = F.array(F.struct(*cols))
+    empty = F.filter(rows, lambda _: F.lit(False))
+    chosen = F.when(keep, rows).otherwise(empty if otherwise is None else otherwise)
+    return df.select(F.inline(chosen))
+
+
+def _decoded_columns(codec: EntityJson) -> list[Column]:
+    return [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("key"),
+        F.col("timestamp"),
+        F.col("is_null"),
+        *[F.when(~F.col("is_null"), f).alias(n) for f, n in zip(codec.fields(), codec.order)],
+    ]
+
+
 def decoded(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
     """Decodable and null-entity records as typed rows; fields are null when is_null."""
-    fields = codec.fields(F.col("value"))
-    return classified.where(F.col("reason").isNull()).select(
-        "partition",
-        "offset",
-        "key",
-        "timestamp",
-        "is_null",
-        *[F.when(~F.col("is_null"), f).alias(n) for f, n in zip(fields, codec.order)],
-    )
+    return _rows_where(classified, F.col("reason").isNull(), _decoded_columns(codec))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """(partition, offset, key, reason) of every record that cannot be decoded."""
-    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason")
+    cols = [F.col("partition"), F.col("offset"), F.col("key"), F.col("reason")]
+    return _rows_where(classified, F.col("reason").isNotNull(), cols)
 
 
-def strict(classified: DataFrame) -> DataFrame:
+def strict(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
     """Decoded rows, failing the job on the first record that cannot be decoded."""
     failure = F.raise_error(
         F.concat(
@@ -59,8 +82,7 @@ def strict(classified: DataFrame) -> DataFrame:
             F.col("reason"),
         )
     )
-    checked = classified.where(F.when(F.col("reason").isNotNull(), failure).otherwise(F.lit(True)))
-    return decoded(checked)
+    return _rows_where(classified, F.col("reason").isNull(), _decoded_columns(codec), otherwise=failure)
 
 
 def entities(decoded_rows: DataFrame) -> DataFrame:
