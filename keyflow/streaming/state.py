@@ -23,6 +23,14 @@ CITY_DELTAS_SCHEMA = "city string, delta bigint"
 CITY_STATE_SCHEMA = "offset bigint, city string"
 
 
+def _columns(chunks: Iterator[pd.DataFrame], names: list[str]) -> dict[str, np.ndarray]:
+    """The chunks of one key as numpy arrays, one per column."""
+    frames = list(chunks)
+    if len(frames) == 1:
+        return {n: frames[0][n].to_numpy() for n in names}
+    return {n: np.concatenate([f[n].to_numpy() for f in frames]) for n in names}
+
+
 def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Net count changes of one user's batch: -1 for the old city, +1 for the new.
 
@@ -30,19 +38,22 @@ def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     or below that offset, such as a re-landed copy, changes nothing; every
     city a record names still gets a 0 row, so an emptied city keeps its row.
     """
-    batch = pd.concat(list(chunks), ignore_index=True)
+    cols = _columns(chunks, ["offset", "value"])
+    offsets, values = cols["offset"], cols["value"]
     applied, city = state.get if state.exists else (-1, None)
-    rows = [(c, 0) for c in batch["value"].dropna().unique()]
-    newer = batch[batch["offset"] > applied]
-    if len(newer):
-        top = newer.loc[newer["offset"].idxmax()]
-        new_city = None if pd.isna(top["value"]) else top["value"]
+    cities = [c for c in set(values.tolist()) if c is not None]
+    deltas = [0] * len(cities)
+    top = int(offsets.argmax())
+    if offsets[top] > applied:
+        new_city = values[top]
         if city is not None:
-            rows.append((city, -1))
+            cities.append(city)
+            deltas.append(-1)
         if new_city is not None:
-            rows.append((new_city, 1))
-        state.update((int(top["offset"]), new_city))
-    yield pd.DataFrame(rows, columns=["city", "delta"]).astype({"delta": "int64"})
+            cities.append(new_city)
+            deltas.append(1)
+        state.update((int(offsets[top]), new_city))
+    yield pd.DataFrame({"city": cities, "delta": np.array(deltas, dtype="int64")})
 
 
 LATE_STATE_SCHEMA = "stream_time_us bigint"
@@ -78,43 +89,44 @@ TRACK_SCHEMA = (
 TRACK_STATE_SCHEMA = "ts_us bigint, partition int, offset bigint, latitude double, longitude double"
 
 
+_TRACK_INPUT = ["ts_us", "partition", "offset", "id", "name", "age", "course", "latitude", "longitude", "timestamp"]
+
+
 def track_entity(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Movements of one entity since the previous batch, and its latest state.
 
     The state is the last entity applied: its order (time, partition,
-    offset) and position. Rows not after it, such as copies, are skipped.
+    offset) and position. Copies inside the batch collapse, and rows not
+    after the state, such as copies landing in a later batch, are skipped.
     Emits kind 'move' rows with the planar distance and one kind 'state' row
     holding the latest whole entity.
     """
-    batch = (
-        pd.concat(list(chunks), ignore_index=True)
-        .drop_duplicates(["partition", "offset"])
-        .sort_values(["ts_us", "partition", "offset"], kind="stable")
-    )
-    prev_lat = batch["latitude"].shift(1)
-    prev_lon = batch["longitude"].shift(1)
+    c = _columns(chunks, _TRACK_INPUT)
+    order = np.lexsort((c["offset"], c["partition"], c["ts_us"]))
+    ts, part, off = c["ts_us"][order], c["partition"][order], c["offset"][order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = (ts[1:] != ts[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
     if state.exists:
         s_ts, s_p, s_o, s_lat, s_lon = state.get
-        after = (batch["ts_us"] > s_ts) | (
-            (batch["ts_us"] == s_ts) & ((batch["partition"] > s_p) | ((batch["partition"] == s_p) & (batch["offset"] > s_o)))
-        )
-        batch = batch[after]
-        prev_lat = batch["latitude"].shift(1)
-        prev_lon = batch["longitude"].shift(1)
-        if len(batch):
-            prev_lat.iloc[0] = s_lat
-            prev_lon.iloc[0] = s_lon
-    if not len(batch):
+        keep &= (ts > s_ts) | ((ts == s_ts) & ((part > s_p) | ((part == s_p) & (off > s_o))))
+    rows = order[keep]
+    if not len(rows):
         return
-    dlat = batch["latitude"] - prev_lat
-    dlon = batch["longitude"] - prev_lon
-    moved = batch.assign(kind="move", distance=np.sqrt(dlat * dlat + dlon * dlon))
-    moved = moved[prev_lat.notna()]
-    last = batch.iloc[[-1]].assign(kind="state", distance=np.nan)
+    lat = c["latitude"][rows].astype("float64")
+    lon = c["longitude"][rows].astype("float64")
+    prev_lat = np.concatenate([[s_lat if state.exists else np.nan], lat[:-1]])
+    prev_lon = np.concatenate([[s_lon if state.exists else np.nan], lon[:-1]])
+    dlat, dlon = lat - prev_lat, lon - prev_lon
+    distance = np.sqrt(dlat * dlat + dlon * dlon)
+    moved = ~np.isnan(prev_lat)
+    picked = np.concatenate([rows[moved], rows[-1:]])
+    out = {n: c[n][picked] for n in ["partition", "offset", "id", "name", "age", "course", "latitude", "longitude", "timestamp"]}
+    out["kind"] = np.array(["move"] * int(moved.sum()) + ["state"], dtype=object)
+    out["distance"] = np.concatenate([distance[moved], [np.nan]])
+    last = rows[-1]
+    state.update((int(c["ts_us"][last]), int(c["partition"][last]), int(c["offset"][last]), float(lat[-1]), float(lon[-1])))
     cols = ["kind", "partition", "offset", "id", "distance", "name", "age", "course", "latitude", "longitude", "timestamp"]
-    row = last.iloc[0]
-    state.update((int(row["ts_us"]), int(row["partition"]), int(row["offset"]), float(row["latitude"]), float(row["longitude"])))
-    yield pd.concat([moved[cols], last[cols]], ignore_index=True)
+    yield pd.DataFrame({n: out[n] for n in cols})
 
 
 ENRICH_SCHEMA = "partition int, offset bigint, user string, city string, temperature string, timestamp timestamp"
