@@ -78,3 +78,23 @@ def user_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_table_stream(spark, tables_dir, "location_updates")
     temperatures = read_table(spark, tables_dir, "temperature_updates")
     return J.enrich_as_of(stream, temperatures, config.run_folder(spark, "user_temperature"))
+
+
+def current_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current city, kept as a table upserted per micro-batch, tombstones deleting."""
+    stream = read_table_stream(spark, tables_dir, "location_updates")
+    table = J.changelog_table(stream, config.run_folder(spark, "current_locations"))
+    return table.select(table["key"].alias("user"), table["value"].alias("city"))
+
+
+def current_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's current temperature text, kept as a table upserted per micro-batch."""
+    stream = read_table_stream(spark, tables_dir, "temperature_updates")
+    table = J.changelog_table(stream, config.run_folder(spark, "current_temperatures"))
+    return table.select(table["key"].alias("city"), table["value"].alias("temperature"))
+
+
+def latest_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest entity per student id, kept in a state table upserted per micro-batch."""
+    stream = read_table_stream(spark, tables_dir, "student_messages")
+    return J.latest_entities(stream, config.run_folder(spark, "latest_students"))

@@ -29,7 +29,7 @@ from keyflow.streaming.runner import (
     write_batch,
     write_batch_lines,
 )
-from keyflow.streaming.upsert import current_version, read_version, upsert_batch
+from keyflow.streaming.upsert import current_version, live_rows, read_version, upsert_batch, upsert_latest
 
 
 def copy_records(stream: DataFrame, folder: str) -> DataFrame:
@@ -275,6 +275,47 @@ def location_history(stream: DataFrame, folder: str) -> DataFrame:
     return latest_updates(updates, ["user"], ["cities"])
 
 
+def changelog_table(stream: DataFrame, folder: str, key: str = "key", value: str = "value") -> DataFrame:
+    """A changelog read as a table, kept by upserts: (key, value) of every live key.
+
+    Each micro-batch upserts its latest record per key (by offset) into a
+    table version; a tombstone deletes its key. Null keys are skipped.
+    """
+    spark = stream.sparkSession
+    keyed = stream.where(F.col(key).isNotNull()).select(key, "offset", value)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        upsert_latest(df.sparkSession, f"{folder}/table", df, [key], ["offset"], [value], batch_id)
+
+    run_available(keyed, f"{folder}/checkpoint", "changelog_table", batch=batch)
+    version = current_version(spark, f"{folder}/table")
+    if version < 0:
+        return spark.createDataFrame([], f"{key} string, {value} string")
+    return live_rows(read_version(spark, f"{folder}/table", version), [value]).select(key, value)
+
+
+def latest_entities(stream: DataFrame, folder: str) -> DataFrame:
+    """The latest student entity per payload id, upserted into a state table each micro-batch.
+
+    Null entities and bad payloads never delete a student; the order is
+    (timestamp, partition, offset).
+    """
+    spark = stream.sparkSession
+    ents = TR.entities(TR.decoded(TR.classify(stream)))
+    others = [c for c in STUDENT_FIELDS if c != "id"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        upsert_latest(
+            df.sparkSession, f"{folder}/students", df, ["id"], ["timestamp", "partition", "offset"], others, batch_id
+        )
+
+    run_available(ents.select("id", "timestamp", "partition", "offset", *others), f"{folder}/checkpoint",
+                  "latest_students", batch=batch)
+    version = current_version(spark, f"{folder}/students")
+    table = read_version(spark, f"{folder}/students", version)
+    return table.select(*STUDENT_FIELDS, "partition", "offset")
+
+
 def quarantine_payloads(stream: DataFrame, folder: str) -> DataFrame:
     """Append every undecodable entity record, with its reason, to a quarantine folder."""
     bad = TR.quarantine(TR.classify(stream.dropDuplicates(RECORD_ID)))
@@ -440,6 +481,8 @@ __all__ = [
     "city_user_count",
     "location_history",
     "quarantine_payloads",
+    "changelog_table",
+    "latest_entities",
     "track_students",
     "latest_students_listing",
     "enrich_stream",

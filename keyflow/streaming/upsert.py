@@ -42,14 +42,37 @@ def upsert_batch(
     new.write.mode("overwrite").parquet(_version_path(table, batch_id))
 
 
-def carry_version(spark: SparkSession, table: str, batch_id: int, schema: str) -> None:
-    """Write version `batch_id` unchanged from its predecessor (a batch without changes)."""
+def upsert_latest(
+    spark: SparkSession,
+    table: str,
+    changes: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+    batch_id: int,
+) -> None:
+    """Write version `batch_id`: per key, the latest row by `order` of the old version and `changes`.
+
+    Rows whose values are all null are tombstones. They stay in the table
+    with their order, so an older record landing later cannot bring a deleted
+    key back; readers drop them with `live_rows`.
+    """
+    latest = changes.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_r"))
+    rows = latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + values])
     if batch_id > 0:
-        spark.read.parquet(_version_path(table, batch_id - 1)).write.mode("overwrite").parquet(
-            _version_path(table, batch_id)
+        rows = rows.unionByName(spark.read.parquet(_version_path(table, batch_id - 1)))
+        rows = rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_r")).select(
+            *keys, *[F.col(f"_r.{c}").alias(c) for c in order + values]
         )
-    else:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(_version_path(table, batch_id))
+    rows.write.mode("overwrite").parquet(_version_path(table, batch_id))
+
+
+def live_rows(df: DataFrame, values: list[str]) -> DataFrame:
+    """Rows of an upserted table that are not tombstones."""
+    alive = F.lit(False)
+    for v in values:
+        alive = alive | F.col(v).isNotNull()
+    return df.where(alive)
 
 
 def current_version(spark: SparkSession, table: str) -> int:

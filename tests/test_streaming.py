@@ -10,9 +10,10 @@ from keyflow.streaming import jobs as J
 from tests import support
 
 
-def _land(spark, tables_dir, name, folder, parts):
-    """Write `parts` slices of a table, each as its own file, in row order."""
-    df = read_table(spark, tables_dir, name).withColumn("_i", F.monotonically_increasing_id())
+def _land(spark, tables_dir, name, folder, parts, by_time=False):
+    """Write `parts` slices of a table, each as its own file, in row order or record-time order."""
+    order = F.unix_micros("timestamp") if by_time else F.monotonically_increasing_id()
+    df = read_table(spark, tables_dir, name).withColumn("_i", order)
     n = df.count()
     ids = sorted(r._i for r in df.select("_i").collect())
     edges = [ids[(k * n) // parts] for k in range(parts)] + [ids[-1] + 1]
@@ -86,3 +87,46 @@ def test_incremental_runs_keep_one_table(spark, sf001, scratch, duck_sf001):
     assert versions == sorted(set(versions)) and same == versions[-1]
     support.assert_same_rows(table, duck_sf001, text.WORD_COUNT_SQL)
     support.assert_same_rows(again, duck_sf001, text.WORD_COUNT_SQL)
+
+
+def _run_in_slices(spark, sf001, scratch, name, parts, job, by_time=False):
+    """Land `parts` slices one at a time and run `job` on the same folder after each."""
+    slices = _land(spark, sf001, name, scratch + "/slices", parts, by_time)
+    landing = scratch + "/landing"
+    os.makedirs(landing)
+    result = None
+    for k, src in enumerate(slices):
+        for f in os.listdir(src):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(src, f), os.path.join(landing, f"{k}-{f}"))
+        result = job(_stream(spark, landing, name), scratch + "/job")
+    return result
+
+
+def test_city_counts_continue_after_restart(spark, sf001, scratch, duck_sf001):
+    counts = _run_in_slices(spark, sf001, scratch, "location_updates", 3, J.city_user_count)
+    support.assert_same_rows(counts, duck_sf001, locations.CITY_USER_COUNT_SQL)
+
+
+def test_upserted_table_continues_after_restart(spark, sf001, scratch, duck_sf001):
+    table = _run_in_slices(spark, sf001, scratch, "location_updates", 3, J.changelog_table)
+    support.assert_same_rows(
+        table.withColumnRenamed("key", "user").withColumnRenamed("value", "city"),
+        duck_sf001,
+        locations.CURRENT_LOCATIONS_SQL,
+    )
+
+
+def test_tracking_keeps_state_across_restarts(spark, sf001, scratch, duck_sf001):
+    from keyflow.plans import students
+
+    # Entities are ordered by record time, so slices land in that order here;
+    # an entity landing after a newer one of its id is skipped by a stream.
+    moves = _run_in_slices(spark, sf001, scratch, "student_messages", 2, J.track_students, by_time=True)
+    support.assert_same_rows(moves, duck_sf001, students.TRACK_STUDENTS_SQL)
+    state = J.tracked_students(spark, scratch + "/job")
+    support.assert_same_rows(
+        state.select("id", "name", "age", "course", "latitude", "longitude", "partition", "offset"),
+        duck_sf001,
+        students.LATEST_STUDENTS_SQL,
+    )
