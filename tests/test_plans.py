@@ -29,6 +29,8 @@ def test_batch_jobs_run_no_python(spark, sf001, module, job):
     plan = _plan(getattr(module, job)(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+    # No window may gather the whole input into one task.
+    assert "SinglePartition" not in plan
 
 
 def test_snapshot_filter_and_columns_reach_the_scan(spark, sf001):
