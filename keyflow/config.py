@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 OFFSET_BUCKET = 1_000_000
 
 # Width of a record-time bucket, in milliseconds, for scans ordered by time.
+# A (key, bucket) slice is finished in one task, so the width bounds what the
+# hottest key can put in one task: its records per second, not its total.
 TIME_BUCKET_MS = 1_000
 
 # Width of a sequence bucket for per-entity step numbers.

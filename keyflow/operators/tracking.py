@@ -101,7 +101,7 @@ def latest_state(ents: DataFrame) -> DataFrame:
     return last.select("id", *[F.col(f"s.{c}").alias(c) for c in others], "s.partition", "s.offset")
 
 
-def movements(ents: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+def movements(ents: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
     """Every entity with `distance` from the previous entity of its id (null for the first)."""
     with_prev = previous_values(
         ents.select("id", "partition", "offset", "timestamp", "latitude", "longitude"),

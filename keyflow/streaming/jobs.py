@@ -414,7 +414,7 @@ def enrich_stream(locations: DataFrame, temperatures: DataFrame, folder: str) ->
     return read_batches(spark, f"{folder}/enriched")
 
 
-def enrich_as_of(locations: DataFrame, temperatures: DataFrame, folder: str, bucket_ms: int = 60_000) -> DataFrame:
+def enrich_as_of(locations: DataFrame, temperatures: DataFrame, folder: str, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
     """Location events from a stream, each enriched as of its time from the temperature changelog.
 
     The changelog is read as a table, so every micro-batch of events is
