@@ -27,16 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs write their checkpoints, state tables and outputs below it, so a lost
-    executor never takes state with it. Raises when the session has none.
+    executor never takes state with it. Without that setting the session's
+    warehouse folder, which a cluster also keeps on shared storage, holds a
+    `_keyflow` folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that keep state"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyflow"
     return root.rstrip("/")
 
 

@@ -55,11 +55,13 @@ def lag(ids: DataFrame, commits: DataFrame) -> DataFrame:
 def partition_profile(landing: DataFrame, offset_width: int = config.OFFSET_BUCKET) -> DataFrame:
     """Per (topic, partition): rows, records, copies, ranges, nulls and late records.
 
-    A record is late when its timestamp is below the largest timestamp of
-    records with a lower offset in its partition.
+    `landing` needs topic, partition, offset, timestamp, key_null and
+    value_null, so several landings can be profiled in one pass over their
+    union without moving payloads. A record is late when its timestamp is
+    below the largest timestamp of records with a lower offset in its partition.
     """
     rows = landing.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    records = landing.dropDuplicates(RECORD_ID).select("topic", "partition", "offset", "timestamp", "key", "value")
+    records = landing.dropDuplicates(RECORD_ID)
     scanned = running_aggregates(
         records,
         keys=["topic", "partition"],
@@ -74,8 +76,8 @@ def partition_profile(landing: DataFrame, offset_width: int = config.OFFSET_BUCK
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_time"),
         F.max("timestamp").alias("max_time"),
-        F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("null_keys"),
-        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
+        F.count(F.when(F.col("key_null"), F.lit(1))).alias("null_keys"),
+        F.count(F.when(F.col("value_null"), F.lit(1))).alias("null_values"),
         F.count(F.when(F.col("timestamp") < F.col("before"), F.lit(1))).alias("late"),
     )
     return rows.join(stats, ["topic", "partition"]).select(
@@ -92,3 +94,15 @@ def partition_profile(landing: DataFrame, offset_width: int = config.OFFSET_BUCK
         "null_values",
         "late",
     )
+
+
+def profile_columns(landing: DataFrame) -> DataFrame:
+    """The light columns `partition_profile` reads from a landing."""
+    return landing.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").isNull().alias("key_null"),
+        F.col("value").isNull().alias("value_null"),
+    )

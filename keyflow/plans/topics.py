@@ -110,15 +110,12 @@ CONSUMER_LAG_SQL = (
 
 
 def partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile of every topic partition of the four landings."""
-    profiles = None
+    """Profile of every topic partition of the four landings, in one pass over their union."""
+    light = None
     for t in TOPIC_TABLES:
-        landing = read_table(spark, tables_dir, t).select("topic", "partition", "offset", "timestamp", "key", "value")
-        if t == "student_messages":
-            landing = landing.withColumn("value", F.col("value").cast("string"))
-        p = O.partition_profile(landing)
-        profiles = p if profiles is None else profiles.unionByName(p)
-    return profiles
+        part = O.profile_columns(read_table(spark, tables_dir, t))
+        light = part if light is None else light.unionByName(part)
+    return O.partition_profile(light)
 
 
 def _profile_sql(table: str) -> str:
