@@ -328,12 +328,14 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
     """Movements of every student and its latest state, under one checkpoint.
 
     The per-id state holds the last entity applied, so its position and the
-    source position are restored together after a restart. Each batch
-    appends movement lines and upserts the changed students into a state
-    table version. Returns the movements with their lines.
+    source position are restored together after a restart. Bad payloads
+    travel in the same query as kind 'bad' rows. Each batch appends movement
+    lines and quarantined records and upserts the changed students into a
+    state table version. Returns the movements with their lines.
     """
     spark = stream.sparkSession
-    ents = TR.entities(TR.decoded(TR.classify(stream))).withColumn("ts_us", F.unix_micros("timestamp"))
+    classified = TR.classify(stream)
+    ents = TR.entities(TR.decoded(classified)).withColumn("ts_us", F.unix_micros("timestamp"))
     tracked = ents.select("id", "partition", "offset", "timestamp", "ts_us", *[c for c in STUDENT_FIELDS if c != "id"])
     out = tracked.groupBy("id").applyInPandasWithState(
         ST.track_entity,
@@ -342,18 +344,34 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    bad = TR.quarantine(classified.dropDuplicates(RECORD_ID)).select(
+        F.lit("bad").alias("kind"),
+        "partition",
+        "offset",
+        F.lit(None).cast("string").alias("id"),
+        F.lit(None).cast("double").alias("distance"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("course"),
+        F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("double").alias("longitude"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        "key",
+        "reason",
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         moves = TR.movement_lines(df.where(F.col("kind") == "move"))
         write_batch(moves, f"{folder}/moves", batch_id)
         write_batch_lines(moves, F.col("line"), f"{folder}/printed", batch_id)
+        write_batch(df.where(F.col("kind") == "bad").select("partition", "offset", "key", "reason"),
+                    f"{folder}/quarantine", batch_id)
         latest = df.where(F.col("kind") == "state").select(*STUDENT_FIELDS, "partition", "offset")
         upsert_batch(df.sparkSession, f"{folder}/students", latest, ["id"], batch_id)
         df.unpersist()
 
-    run_available(out, f"{folder}/checkpoint", "track_students", batch=batch)
-    quarantine_payloads(stream, folder)
+    run_available(out.unionByName(bad), f"{folder}/checkpoint", "track_students", batch=batch)
     return read_batches(spark, f"{folder}/moves").drop(BATCH_ID)
 
 

@@ -84,7 +84,7 @@ def late_filter(columns: list[str]):
 
 TRACK_SCHEMA = (
     "kind string, partition int, offset bigint, id string, distance double, name string, age int, "
-    "course string, latitude double, longitude double, timestamp timestamp"
+    "course string, latitude double, longitude double, timestamp timestamp, key string, reason string"
 )
 TRACK_STATE_SCHEMA = "ts_us bigint, partition int, offset bigint, latitude double, longitude double"
 
@@ -123,9 +123,14 @@ def track_entity(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[
     out = {n: c[n][picked] for n in ["partition", "offset", "id", "name", "age", "course", "latitude", "longitude", "timestamp"]}
     out["kind"] = np.array(["move"] * int(moved.sum()) + ["state"], dtype=object)
     out["distance"] = np.concatenate([distance[moved], [np.nan]])
+    out["key"] = np.full(len(picked), None, dtype=object)
+    out["reason"] = np.full(len(picked), None, dtype=object)
     last = rows[-1]
     state.update((int(c["ts_us"][last]), int(c["partition"][last]), int(c["offset"][last]), float(lat[-1]), float(lon[-1])))
-    cols = ["kind", "partition", "offset", "id", "distance", "name", "age", "course", "latitude", "longitude", "timestamp"]
+    cols = [
+        "kind", "partition", "offset", "id", "distance", "name", "age", "course", "latitude", "longitude",
+        "timestamp", "key", "reason",
+    ]
     yield pd.DataFrame({n: out[n] for n in cols})
 
 

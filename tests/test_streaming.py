@@ -124,6 +124,8 @@ def test_tracking_keeps_state_across_restarts(spark, sf001, scratch, duck_sf001)
     # an entity landing after a newer one of its id is skipped by a stream.
     moves = _run_in_slices(spark, sf001, scratch, "student_messages", 2, J.track_students, by_time=True)
     support.assert_same_rows(moves, duck_sf001, students.TRACK_STUDENTS_SQL)
+    quarantined = spark.read.parquet(scratch + "/job/quarantine").drop("batch_id")
+    support.assert_same_rows(quarantined, duck_sf001, students.VALIDATE_STUDENT_PAYLOADS_SQL)
     state = J.tracked_students(spark, scratch + "/job")
     support.assert_same_rows(
         state.select("id", "name", "age", "course", "latitude", "longitude", "partition", "offset"),
