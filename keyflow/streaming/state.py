@@ -1,9 +1,11 @@
 """Per-key state for applyInPandasWithState, used where built-in streaming operators fall short.
 
-Spark delivers a key's rows of one micro-batch in chunks and unordered, so
-each function joins the chunks and sorts them by the key's order before
-folding them into the state. Every fold is vectorised with pandas over the
-batch; no function loops over rows.
+Spark delivers a key's rows of one micro-batch in chunks and unordered.
+Folds that only need a maximum read the chunks one at a time; folds that
+need the key's order join the chunks and sort them, so their memory is
+bounded by the key's share of one micro-batch (size micro-batches with the
+source's maxFilesPerTrigger). Every fold is vectorised with numpy or pandas;
+none loops over rows in Python.
 """
 
 from __future__ import annotations
@@ -37,22 +39,29 @@ def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     The state is the (offset, city) of the latest record applied. A record at
     or below that offset, such as a re-landed copy, changes nothing; every
     city a record names still gets a 0 row, so an emptied city keeps its row.
+    Chunks are folded one at a time, so a very active user costs memory for
+    its distinct cities only, not for its records.
     """
-    cols = _columns(chunks, ["offset", "value"])
-    offsets, values = cols["offset"], cols["value"]
     applied, city = state.get if state.exists else (-1, None)
-    cities = [c for c in set(values.tolist()) if c is not None]
+    named: set = set()
+    top_offset, top_city = -1, None
+    for chunk in chunks:
+        offsets = chunk["offset"].to_numpy()
+        values = chunk["value"].to_numpy()
+        named.update(values.tolist())
+        i = int(offsets.argmax())
+        if offsets[i] > top_offset:
+            top_offset, top_city = int(offsets[i]), values[i]
+    cities = [c for c in named if c is not None]
     deltas = [0] * len(cities)
-    top = int(offsets.argmax())
-    if offsets[top] > applied:
-        new_city = values[top]
+    if top_offset > applied:
         if city is not None:
             cities.append(city)
             deltas.append(-1)
-        if new_city is not None:
-            cities.append(new_city)
+        if top_city is not None:
+            cities.append(top_city)
             deltas.append(1)
-        state.update((int(offsets[top]), new_city))
+        state.update((top_offset, top_city))
     yield pd.DataFrame({"city": cities, "delta": np.array(deltas, dtype="int64")})
 
 
