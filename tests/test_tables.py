@@ -34,6 +34,12 @@ def test_golden_tables(spark):
     assert hist == {"u1": ["vix", "rio"], "u2": ["vix", "vix"], "u3": ["rio"]}
 
 
+def test_golden_flows(spark):
+    flows = {(r.window_start.second, r.city): (r.entered, r.left) for r in TB.flows(landing(spark, LOCATIONS)).collect()}
+    # u1 enters vix at 1 and moves to rio at 4; u2 enters vix at 3, stays at 6, is deleted at 9.
+    assert flows == {(0, "vix"): (2, 1), (0, "rio"): (1, 0), (5, "rio"): (1, 0), (5, "vix"): (0, 1)}
+
+
 def test_golden_as_of_join(spark):
     events = landing(spark, LOCATIONS).where("value is not null")
     joined = as_of_join(events, landing(spark, TEMPERATURES), event_key="value", bucket_ms=2000)
@@ -68,6 +74,7 @@ JOBS = [
     ("city_dashboard", "CITY_DASHBOARD_SQL"),
     ("user_moves", "USER_MOVES_SQL"),
     ("city_count_changelog", "CITY_COUNT_CHANGELOG_SQL"),
+    ("city_flows", "CITY_FLOWS_SQL"),
     ("dedupe_location_updates", "DEDUPE_LOCATION_UPDATES_SQL"),
 ]
 
