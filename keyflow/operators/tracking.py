@@ -64,6 +64,19 @@ def decoded(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFram
     return _rows_where(classified, F.col("reason").isNull(), _decoded_columns(codec))
 
 
+def sorted_out(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
+    """Every record once, as typed fields or a reason, with status 'ok' or 'bad'.
+
+    Written partitioned by status, one pass yields both the decoded table
+    (status=ok) and the quarantine table (status=bad) from a single parse.
+    """
+    cols = _decoded_columns(codec) + [
+        F.col("reason"),
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
+    ]
+    return _rows_where(classified, F.lit(True), cols)
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """(partition, offset, key, reason) of every record that cannot be decoded."""
     cols = [F.col("partition"), F.col("offset"), F.col("key"), F.col("reason")]
