@@ -40,6 +40,13 @@ def test_golden_flows(spark):
     assert flows == {(0, "vix"): (2, 1), (0, "rio"): (1, 0), (5, "rio"): (1, 0), (5, "vix"): (0, 1)}
 
 
+def test_golden_sessions(spark):
+    rows = [("u1", "a", 0, 0, 0), ("u1", "b", 0, 1, 60), ("u1", "a", 0, 2, 60 + 1801), ("u1", None, 0, 3, 9000),
+            ("u2", "c", 0, 4, 10)]
+    got = {(r.user, r.session): (r.updates, r.cities) for r in TB.sessions(landing(spark, rows), 1800).collect()}
+    assert got == {("u1", 1): (2, 2), ("u1", 2): (1, 1), ("u2", 1): (1, 1)}
+
+
 def test_golden_as_of_join(spark):
     events = landing(spark, LOCATIONS).where("value is not null")
     joined = as_of_join(events, landing(spark, TEMPERATURES), event_key="value", bucket_ms=2000)
@@ -75,6 +82,7 @@ JOBS = [
     ("user_moves", "USER_MOVES_SQL"),
     ("city_count_changelog", "CITY_COUNT_CHANGELOG_SQL"),
     ("city_flows", "CITY_FLOWS_SQL"),
+    ("session_counts", "SESSION_COUNTS_SQL"),
     ("dedupe_location_updates", "DEDUPE_LOCATION_UPDATES_SQL"),
 ]
 
