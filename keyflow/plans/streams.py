@@ -3,7 +3,8 @@
 The landing is read with readStream and a fixed schema; the job keeps its
 checkpoint, sinks and printed lines under a folder below the session's
 checkpoint directory and returns its sink contents. Running a job function
-of keyflow.streaming.jobs again on the same folder continues it.
+of keyflow.streaming.jobs again on the same folder continues it. Each stream
+starts with one state partition per core of the cluster.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from keyflow import config
 from keyflow.plans.text import FILTER_SUBSTRINGS, ROUTE_BRANCHES
 from keyflow.sources.topics import read_table, read_table_stream
 from keyflow.streaming import jobs as J
+from keyflow.streaming.runner import stream_partitions
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,79 +24,93 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct text record copied unchanged to a topic folder by a checkpointed stream."""
-    return J.copy_records(_lines(spark, tables_dir), config.run_folder(spark, "copy_topic"))
+    with stream_partitions(spark):
+        return J.copy_records(_lines(spark, tables_dir), config.run_folder(spark, "copy_topic"))
 
 
 def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-kept tokens streamed to a topic folder and printed as key:token."""
-    return J.split_lines(_lines(spark, tables_dir), config.run_folder(spark, "split_lines"))
+    with stream_partitions(spark):
+        return J.split_lines(_lines(spark, tables_dir), config.run_folder(spark, "split_lines"))
 
 
 def filter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens containing 'estruturas' or 'dados' streamed to a topic folder."""
-    return J.filter_tokens(_lines(spark, tables_dir), config.run_folder(spark, "filter_tokens"), FILTER_SUBSTRINGS)
+    with stream_partitions(spark):
+        return J.filter_tokens(_lines(spark, tables_dir), config.run_folder(spark, "filter_tokens"), FILTER_SUBSTRINGS)
 
 
 def route_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens routed to Branch-kafka or Branch-ED, one topic folder per branch."""
-    return J.route_tokens(_lines(spark, tables_dir), config.run_folder(spark, "route_tokens"), ROUTE_BRANCHES)
+    with stream_partitions(spark):
+        return J.route_tokens(_lines(spark, tables_dir), config.run_folder(spark, "route_tokens"), ROUTE_BRANCHES)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time word counts kept as named streaming state, published as count records."""
-    return J.word_count(_lines(spark, tables_dir), config.run_folder(spark, "word_count"))
+    with stream_partitions(spark):
+        return J.word_count(_lines(spark, tables_dir), config.run_folder(spark, "word_count"))
 
 
 def initial_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts by first character kept as named streaming state, published as count records."""
-    return J.initial_count(_lines(spark, tables_dir), config.run_folder(spark, "initial_count"))
+    with stream_partitions(spark):
+        return J.initial_count(_lines(spark, tables_dir), config.run_folder(spark, "initial_count"))
 
 
 def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per 5-second window on a stream, late records dropped by the exact no-grace rule."""
-    return J.windowed_word_count(_lines(spark, tables_dir), config.run_folder(spark, "windowed_word_count"))
+    with stream_partitions(spark):
+        return J.windowed_word_count(_lines(spark, tables_dir), config.run_folder(spark, "windowed_word_count"))
 
 
 def city_user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users currently in each city, maintained on a stream with retractions."""
     stream = read_table_stream(spark, tables_dir, "location_updates")
-    return J.city_user_count(stream, config.run_folder(spark, "city_user_count"))
+    with stream_partitions(spark):
+        return J.city_user_count(stream, config.run_folder(spark, "city_user_count"))
 
 
 def location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's history of cities, maintained on a stream."""
     stream = read_table_stream(spark, tables_dir, "location_updates")
-    return J.location_history(stream, config.run_folder(spark, "location_history"))
+    with stream_partitions(spark):
+        return J.location_history(stream, config.run_folder(spark, "location_history"))
 
 
 def track_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student movements reported as lines on a stream, with the latest state upserted per batch."""
     stream = read_table_stream(spark, tables_dir, "student_messages")
-    return J.track_students(stream, config.run_folder(spark, "track_students"))
+    with stream_partitions(spark):
+        return J.track_students(stream, config.run_folder(spark, "track_students"))
 
 
 def user_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location events read as a stream, enriched as of their time from the temperature table."""
     stream = read_table_stream(spark, tables_dir, "location_updates")
     temperatures = read_table(spark, tables_dir, "temperature_updates")
-    return J.enrich_as_of(stream, temperatures, config.run_folder(spark, "user_temperature"))
+    with stream_partitions(spark):
+        return J.enrich_as_of(stream, temperatures, config.run_folder(spark, "user_temperature"))
 
 
 def current_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current city, kept as a table upserted per micro-batch, tombstones deleting."""
     stream = read_table_stream(spark, tables_dir, "location_updates")
-    table = J.changelog_table(stream, config.run_folder(spark, "current_locations"))
+    with stream_partitions(spark):
+        table = J.changelog_table(stream, config.run_folder(spark, "current_locations"))
     return table.select(table["key"].alias("user"), table["value"].alias("city"))
 
 
 def current_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's current temperature text, kept as a table upserted per micro-batch."""
     stream = read_table_stream(spark, tables_dir, "temperature_updates")
-    table = J.changelog_table(stream, config.run_folder(spark, "current_temperatures"))
+    with stream_partitions(spark):
+        table = J.changelog_table(stream, config.run_folder(spark, "current_temperatures"))
     return table.select(table["key"].alias("city"), table["value"].alias("temperature"))
 
 
 def latest_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest entity per student id, kept in a state table upserted per micro-batch."""
     stream = read_table_stream(spark, tables_dir, "student_messages")
-    return J.latest_entities(stream, config.run_folder(spark, "latest_students"))
+    with stream_partitions(spark):
+        return J.latest_entities(stream, config.run_folder(spark, "latest_students"))

@@ -10,7 +10,8 @@ output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,24 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_ID = "batch_id"
 
 
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start streaming queries with `partitions` state partitions (default: one per core).
+
+    A stateful query keeps the shuffle-partition count of its first run in
+    its checkpoint for good, so it is chosen for the stream, not inherited
+    from a setting tuned for batch jobs; the session setting is restored
+    when the block ends.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
