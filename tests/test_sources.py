@@ -20,3 +20,17 @@ def test_landings_read_with_fixed_schema(spark, sf001):
     stream = read_table_stream(spark, sf001, "line_records")
     assert stream.isStreaming and stream.schema == batch.schema
     assert [f.name for f in batch.schema] == ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def test_tap_passes_records_and_counts_lines(spark, scratch):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.render import kv_line
+    from keyflow.sources.sinks import tap
+
+    df = spark.createDataFrame([("k", "v"), (None, "x"), ("y", None)], "key string, value string")
+    seen = Observation("tap")
+    passed = tap(df, kv_line(F.col("key"), F.col("value")), scratch + "/lines", metrics=seen)
+    assert passed is df and seen.get["lines"] == 3
+    assert sorted(r.value for r in spark.read.text(scratch + "/lines").collect()) == ["k:v", "null:x", "y:null"]
