@@ -329,9 +329,10 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
 
     The per-id state holds the last entity applied, so its position and the
     source position are restored together after a restart. Bad payloads
-    travel in the same query as kind 'bad' rows. Each batch appends movement
-    lines and quarantined records and upserts the changed students into a
-    state table version. Returns the movements with their lines.
+    travel in the same query as kind 'bad' rows. Each batch appends the
+    movements with their report lines and the quarantined records, and
+    upserts the changed students into a state table version. Returns the
+    movements with their lines.
     """
     spark = stream.sparkSession
     classified = TR.classify(stream)
@@ -362,9 +363,7 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        moves = TR.movement_lines(df.where(F.col("kind") == "move"))
-        write_batch(moves, f"{folder}/moves", batch_id)
-        write_batch_lines(moves, F.col("line"), f"{folder}/printed", batch_id)
+        write_batch(TR.movement_lines(df.where(F.col("kind") == "move")), f"{folder}/moves", batch_id)
         write_batch(df.where(F.col("kind") == "bad").select("partition", "offset", "key", "reason"),
                     f"{folder}/quarantine", batch_id)
         latest = df.where(F.col("kind") == "state").select(*STUDENT_FIELDS, "partition", "offset")
