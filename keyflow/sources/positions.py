@@ -8,7 +8,7 @@ A commit that moved backwards is still the position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,18 +31,28 @@ def group_topics(commits: DataFrame) -> DataFrame:
     return commits.select("group_id", "topic").distinct()
 
 
-def from_position(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's position, or all without one.
+def position_filter(positions: DataFrame) -> Column:
+    """A predicate keeping records at or after their partition's position.
 
-    `positions` holds one row per partition of one group and topic; its size
-    is bounded by the topic's partition count, not by the data, so it is
-    broadcast and the scan never shuffles.
+    `positions` holds one row per partition of one group and topic, so it is
+    bounded by the topic's partition count and is read on the driver. The
+    predicate is made of literals, so the Parquet scan receives it and skips
+    row groups whose offsets all lie before the position; partitions without
+    a position are read from the earliest record.
     """
-    pos = positions.select("partition", "position")
-    joined = records.join(F.broadcast(pos), "partition", "left")
-    return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop(
-        "position"
-    )
+    rows = [r for r in positions.select("partition", "position").collect() if r.position is not None]
+    if not rows:
+        return F.lit(True)
+    bounded = [r.partition for r in rows]
+    keep = ~F.col("partition").isin(bounded)
+    for r in rows:
+        keep = keep | ((F.col("partition") == r.partition) & (F.col("offset") >= F.lit(r.position)))
+    return keep
+
+
+def from_position(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's position, or all without one."""
+    return records.where(position_filter(positions))
 
 
 def next_positions(scanned: DataFrame, group_id: str, topic: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_snapshot_filter_and_columns_reach_the_scan(spark, sf001):
 def test_latest_values_use_partial_aggregation(spark, sf001):
     plan = _plan(locations.current_locations(spark, sf001))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+def test_consumer_position_reaches_the_scan(spark, sf001):
+    from keyflow.sources.positions import current_positions, from_position
+    from keyflow.sources.topics import read_table
+
+    positions = current_positions(read_table(spark, sf001, "committed_offsets")).where(
+        "group_id = 'lines-reader' AND topic = 'text-lines'"
+    )
+    plan = _plan(from_position(read_table(spark, sf001, "line_records"), positions))
+    assert "PushedFilters: [Or(" in plan and "In(partition" in plan
+    assert "BroadcastHashJoin" not in plan
