@@ -43,3 +43,34 @@ def test_scans_match_brute_force(spark, data, width):
     for r in prev.collect():
         w = want[(r.k, r.o)].prev
         assert (r.prev is None and pd.isna(w)) or r.prev.v == w
+
+
+events = st.lists(st.tuples(st.sampled_from(["x", "y"]), st.integers(0, 30)), min_size=1, max_size=15)
+table = st.lists(
+    st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(0, 30), st.sampled_from(["1", "2", None])),
+    max_size=15,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(evs=events, tbl=table, width=st.sampled_from([1, 7, 1000, 60_000]))
+def test_as_of_join_matches_brute_force(spark, evs, tbl, width):
+    from datetime import datetime, timedelta, timezone
+
+    from keyflow.operators.joins import as_of_join
+    from keyflow.sources.topics import TEXT_RECORDS
+
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    ev_rows = [("u", k, "e", 0, i, t0 + timedelta(milliseconds=10 * s)) for i, (k, s) in enumerate(evs)]
+    tb_rows = [(k, v, "t", 0, i, t0 + timedelta(milliseconds=10 * s)) for i, (k, s, v) in enumerate(tbl)]
+    ev_df = spark.createDataFrame(ev_rows, TEXT_RECORDS).select("offset", "value", "timestamp")
+    tb_df = spark.createDataFrame(tb_rows, TEXT_RECORDS)
+    got = {r.offset: r.table_value for r in as_of_join(ev_df, tb_df, "value", bucket_ms=width).collect()}
+    want = {}
+    for i, (k, s) in enumerate(evs):
+        before = [(ts, j, v) for j, (tk, ts, v) in enumerate(tbl) if tk == k and ts <= s]
+        if before:
+            value = max(before)[2]
+            if value is not None:
+                want[i] = value
+    assert got == want
