@@ -82,14 +82,13 @@ class EntityJson:
         """Why `payload` cannot be decoded, or null when it can (or is a null entity)."""
         text, parsed, fields = F.col(self.TEXT), F.col(self.PARSED), F.col(self.FIELDS)
         blank = text.rlike(f"^{_BLANKS}*$")
-        first_char = F.regexp_extract(text, f"^{_BLANKS}*(.)", 1)
-        last_char = F.regexp_extract(text, f"(.){_BLANKS}*$", 1)
-        # Spark's JSON parsers stop after the first value; a one-element array
-        # around the text, with matching first and last characters, proves the
-        # text is exactly one complete value.
-        wrapped_len = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-        brackets_match = ~((first_char == "{") & (last_char != "}")) & ~((first_char == "[") & (last_char != "]"))
-        one_value = parsed.isNotNull() & (F.coalesce(wrapped_len, F.lit(0)) == 1) & brackets_match
+        # Spark's JSON readers stop after the first complete value. Wrapped as
+        # '[' + t + ']' and '[' + t + ',0]', a text that is exactly one value
+        # gives arrays of 1 and 2 elements; anything after a first value, even
+        # a stray ']' closing the wrapper early, breaks one of the two counts.
+        one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+        two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+        one_value = parsed.isNotNull() & (F.coalesce(one, F.lit(0)) == 1) & (F.coalesce(two, F.lit(0)) == 2)
         allowed = F.array(*[F.lit(f) for f in self.order])
         unknown = F.size(F.array_except(F.map_keys(fields), allowed)) > 0
 

@@ -31,6 +31,8 @@ def test_golden_payload_classes(spark):
         b'{"id":"a"} x',
         b"\xff\xfe",
         b'{ "longitude" : 1.5, "id" : "q\\"\\u00e9" }\n',
+        b'{"id":"a"}], [1',
+        b'{"id":"a"},{"id":"b"}',
     ]
     got = {r.offset: (r.is_null, r.reason) for r in _payloads(spark, values).collect()}
     assert got == {
@@ -47,6 +49,8 @@ def test_golden_payload_classes(spark):
         10: (False, "malformed"),
         11: (False, "not_utf8"),
         12: (False, None),
+        13: (False, "malformed"),
+        14: (False, "malformed"),
     }
     decoded = {r.offset: r for r in TR.decoded(_payloads(spark, values)).collect()}
     assert (decoded[2].id, decoded[2].name, decoded[2].age, decoded[2].latitude) == ("a", None, 0, 0.0)
