@@ -1,4 +1,4 @@
-"""Small hand-made landings for golden tests."""
+"""Small landings made up for the golden tests."""
 
 from __future__ import annotations
 

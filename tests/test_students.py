@@ -16,7 +16,7 @@ def _payloads(spark, values):
 
 
 def test_golden_payload_classes(spark):
-    # Hand-made payloads covering each class of the strict decoder.
+    # Payloads made up for the test, deliberately broken to cover each class of the strict decoder.
     values = [
         None,
         b" null\n",

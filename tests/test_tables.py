@@ -7,7 +7,7 @@ from keyflow.sources.topics import distinct_records
 from tests import support
 from tests.records import landing
 
-# Hand-made locations (user -> city) and temperatures (city -> text), by second.
+# Locations (user -> city) and temperatures (city -> text) made up for the test, by second.
 LOCATIONS = [
     ("u1", "vix", 0, 0, 1),
     ("u2", "vix", 0, 1, 3),

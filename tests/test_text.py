@@ -7,7 +7,7 @@ from keyflow.plans import text as plans
 from tests import support
 from tests.records import landing
 
-# Hand-made text lines with the edge cases of Java's split("\\W+").
+# Text lines made up for the test, with the edge cases of Java's split("\\W+").
 LINES = [
     (None, "Kafka kafka streams", 0, 0, 0),
     (None, "estruturas de dados ED", 0, 1, 1),
