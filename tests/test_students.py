@@ -65,6 +65,7 @@ def test_strict_decoding_fails_on_bad_payload(spark):
 
 
 def test_golden_movement(spark):
+    # Entity updates made up for the test: s1 moves once, then stands still.
     payloads = [
         b'{"id":"s1","name":"Alice","age":20,"course":"CS","latitude":-20.3155,"longitude":-40.3128}',
         b'{"id":"s1","name":"Alice","age":20,"course":"CS","latitude":-20.3152,"longitude":-40.3124}',

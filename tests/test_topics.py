@@ -9,7 +9,7 @@ from tests.records import landing
 
 
 def test_plain_messages_publish_and_scan(spark, scratch):
-    # One hundred keyless messages, as the demo producer sends them.
+    # One hundred keyless messages made up for the test.
     msgs = landing(spark, [(None, f"Mensagem {i}", 0, i, i) for i in range(100)])
     out = publish(msgs, scratch + "/topic")
     assert out.delivered == 100 and spark.read.parquet(out.path).count() == 100
