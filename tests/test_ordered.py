@@ -74,3 +74,19 @@ def test_as_of_join_matches_brute_force(spark, evs, tbl, width):
             if value is not None:
                 want[i] = value
     assert got == want
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    # One key with a third of all rows, made up for the test.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 1000).cast("string"))).alias("k"),
+        F.col("id").alias("o"),
+        F.lit(1).alias("v"),
+    )
+    staged = df.withColumn("b", offset_bucket("o", 500)).repartition(16, "k", "b")
+    per_task = [r["count"] for r in staged.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 12 and max(per_task) < 0.25 * sum(per_task)
+    counted = running_aggregates(df, ["k"], ["o"], offset_bucket("o", 500), {"n": ("sum", F.col("v"))})
+    hot = counted.where("k = 'hot'").agg(F.max("n"), F.count(F.lit(1))).first()
+    assert hot[0] == hot[1] == n // 3
