@@ -34,3 +34,14 @@ def test_tap_passes_records_and_counts_lines(spark, scratch):
     passed = tap(df, kv_line(F.col("key"), F.col("value")), scratch + "/lines", metrics=seen)
     assert passed is df and seen.get["lines"] == 3
     assert sorted(r.value for r in spark.read.text(scratch + "/lines").collect()) == ["k:v", "null:x", "y:null"]
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    import pytest
+
+    from keyflow.__main__ import main, resolve
+
+    assert main(["text.top_words", sf001, scratch + "/top"]) == 0
+    assert spark.read.parquet(scratch + "/top").count() == 20
+    with pytest.raises(SystemExit):
+        resolve("text.no_such_job")
