@@ -25,15 +25,18 @@ def _brute(data):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, width=st.sampled_from([1, 3, 100]))
-def test_scans_match_brute_force(spark, data, width):
+@given(data=rows, width=st.sampled_from([1, 3, 100]), fanout=st.sampled_from([2, 3, 1024]))
+def test_scans_match_brute_force(spark, data, width, fanout):
     df = spark.createDataFrame(data, "k string, o bigint, v bigint")
     bucket = offset_bucket("o", width)
     scanned = running_aggregates(
-        df, ["k"], ["o"], bucket, {"run_sum": ("sum", F.col("v")), "before_max": ("max", F.col("v"))}, inclusive=True
+        df, ["k"], ["o"], bucket, {"run_sum": ("sum", F.col("v")), "before_max": ("max", F.col("v"))},
+        inclusive=True, fanout=fanout,
     )
-    exclusive = running_aggregates(df, ["k"], ["o"], bucket, {"before_max": ("max", F.col("v"))}, inclusive=False)
-    prev = previous_values(df, ["k"], ["o"], bucket, ["v"])
+    exclusive = running_aggregates(
+        df, ["k"], ["o"], bucket, {"before_max": ("max", F.col("v"))}, inclusive=False, fanout=fanout
+    )
+    prev = previous_values(df, ["k"], ["o"], bucket, ["v"], fanout=fanout)
     want = _brute(data)
     for r in scanned.collect():
         assert r.run_sum == want[(r.k, r.o)].run_sum
