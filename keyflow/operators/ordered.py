@@ -62,7 +62,7 @@ def running_aggregates(
     bucket: Column,
     aggs: dict[str, tuple[str, Column | str]],
     inclusive: bool = True,
-    levels: int = 3,
+    levels: int = 2,
     fanout: int = FANOUT,
     _level: int = 0,
 ) -> DataFrame:
@@ -125,7 +125,7 @@ def previous_values(
     bucket: Column,
     values: Sequence[str],
     name: str = "prev",
-    levels: int = 3,
+    levels: int = 2,
     fanout: int = FANOUT,
     _level: int = 0,
 ) -> DataFrame:
