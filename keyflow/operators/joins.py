@@ -8,8 +8,9 @@ records never emit rows, and later values never reach earlier events.
 A plain join to the final snapshot would give old events future values, and
 one window per key would put a popular key in one task. Both sides are
 tagged and unioned, then cut into (key, time bucket) slices: the last table
-value of every slice is carried forward over the small slice table, and each
-event looks back inside its own slice first.
+value of every slice is carried forward over the slice table (a bucketed
+running max, so a dominant key is spread too), and each event looks back
+inside its own slice first.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow import config
-from keyflow.operators.ordered import time_bucket
+from keyflow.operators.ordered import FANOUT, running_aggregates, time_bucket
 
 _TABLE, _EVENT = 0, 1
 
@@ -54,11 +55,19 @@ def as_of_join(
     both = ev.unionByName(tb).withColumn("_b", time_bucket("_ts", bucket_ms))
     order = [F.col("_ts"), F.col("_side"), F.col("_off")]
 
-    slices = both.groupBy("_k", "_b").agg(
-        F.max_by(F.col("_tv"), F.when(F.col("_side") == _TABLE, F.struct(*order))).alias("_last")
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select("_k", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    # The last table record of each slice, then the last one of all earlier
+    # slices: an exclusive running max of (time, side, offset, value) over the
+    # slice table, itself bucketed so a dominant key spreads over tasks.
+    last_table = F.when(F.col("_side") == _TABLE, F.struct(*order, F.col("_tv").alias("tv")))
+    slices = both.groupBy("_k", "_b").agg(F.max(last_table).alias("_last"))
+    carried = running_aggregates(
+        slices,
+        keys=["_k"],
+        order=["_b"],
+        bucket=F.floor(F.col("_b") / F.lit(FANOUT)).cast("bigint"),
+        aggs={"_before": ("max", F.col("_last"))},
+        inclusive=False,
+    ).select("_k", "_b", F.col("_before.tv").alias("_carried"))
 
     inside = Window.partitionBy("_k", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     looked = both.join(carried, ["_k", "_b"]).select(
