@@ -45,3 +45,18 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     assert spark.read.parquet(scratch + "/top").count() == 20
     with pytest.raises(SystemExit):
         resolve("text.no_such_job")
+
+
+def test_stream_partitions_restore_the_session_setting(spark):
+    import pytest
+
+    from keyflow.streaming.runner import stream_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with stream_partitions(spark, 3) as n:
+        assert n == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with pytest.raises(RuntimeError):
+        with stream_partitions(spark, 5):
+            raise RuntimeError("stop")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
