@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAINS = 1_000_000
 
 
-def sample_by_label(docs: DataFrame, label: str, per_label: int, max_chars: int, key: Column | str = "doc_id") -> pd.DataFrame:
-    """About `per_label` texts of each label (all, where there are fewer), with their label's share of all rows.
+def sample_by_label(docs: DataFrame, label: str, per_label: int, max_chars: int, key: str = "doc_id") -> pd.DataFrame:
+    """About `per_label` texts of each label (all, where there are fewer).
 
     Rows are picked by a hash of `key`, so the sample doesn't depend on how
     the table is partitioned. Of a text longer than `max_chars`, a stretch
     from its middle stands for it. Rows without text or label are left out.
-    Returns columns text, label and share; the driver holds at most about
+    Returns columns text and label; the driver holds at most about
     labels x per_label x max_chars characters.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     sizes = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
-    total = sum(sizes.values())
     grain = F.pmod(F.xxhash64(key), F.lit(GRAINS))
     picked = F.lit(False)
     for value, size in sizes.items():
         picked = picked | ((F.col(label) == F.lit(value)) & (grain < F.lit(int(min(1.0, per_label / size) * GRAINS))))
     middle = F.greatest(F.lit(1), ((F.char_length("text") - max_chars) / 2).cast("int"))
     sample = labelled.where(picked).select(key, F.substring("text", middle, F.lit(max_chars)).alias("text"), F.col(label).alias("label"))
-    frame = sample.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    return frame.assign(share=frame["label"].map({k: v / total for k, v in sizes.items()}))[["text", "label", "share"]]
+    return sample.toPandas().sort_values([key, "text"], ignore_index=True)[["text", "label"]]
