@@ -23,7 +23,7 @@ from keyflow.llm.tables import read_table
 
 # A passage is two neighbouring stretches of so many words, so any stretch of text this long lies in one.
 STRETCH = 64
-BLOCK = 16  # items in a block
+BLOCK = 4  # entries in a block
 
 K1, B = 1.2, 0.75
 
@@ -60,7 +60,7 @@ class ItemIndex(NamedTuple):
     entries: list[int]  # the item of each entry
     terms: dict[str, int]
     postings: list[list[tuple[int, float]]]  # by term: (entry, share), by entry
-    block_maxima: np.ndarray  # term x block
+    maxima: list[tuple[np.ndarray, np.ndarray]]  # by term: blocks with a posting, largest share in each
 
 
 def build_index(items: Iterable[Item]) -> ItemIndex:
@@ -78,14 +78,18 @@ def build_index(items: Iterable[Item]) -> ItemIndex:
     idf = {t: np.log1p((len(entries) - n + 0.5) / (n + 0.5)) for t, n in frequency.items()}
     mean = sum(c.total() for c in counts) / max(1, len(counts))
     postings: list[list[tuple[int, float]]] = [[] for _ in terms]
-    maxima = np.zeros((len(terms), -(-len(entries) // BLOCK)), dtype=np.float32)
     for entry, count in enumerate(counts):
         norm = K1 * (1 - B + B * count.total() / mean)
         scores = {t: idf[t] * n * (K1 + 1) / (n + norm) for t, n in count.items()}
         own = sum(scores.values())
         for t, score in scores.items():
             postings[terms[t]].append((entry, score / own))
-            maxima[terms[t], entry // BLOCK] = max(maxima[terms[t], entry // BLOCK], score / own)
+    maxima = []
+    for own_postings in postings:
+        largest: dict[int, float] = {}
+        for entry, share in own_postings:
+            largest[entry // BLOCK] = max(share, largest.get(entry // BLOCK, 0.0))
+        maxima.append((np.array(list(largest)), np.array(list(largest.values()))))
     return ItemIndex(items, entries, terms, postings, maxima)
 
 
@@ -93,15 +97,13 @@ def retrieve(index: ItemIndex, query: list[int], least: float = RETRIEVED) -> li
     """All entries that the query's distinct terms give a score of `least` or more, by entry."""
     if not query:
         return []
-    maxima = index.block_maxima[query]
+    blocks, maxima = (np.concatenate(x) for x in zip(*[index.maxima[t] for t in query]))
     found = []
-    for block in np.flatnonzero(maxima.sum(axis=0) >= least * 0.999):
-        first, last = block * BLOCK, (block + 1) * BLOCK
-        cursors = []
-        for term, bound in zip(query, maxima[:, block].tolist()):
-            if bound:
-                inside = [p for p in index.postings[term] if first <= p[0] < last]
-                cursors.append([0, inside, bound])
+    for block in np.flatnonzero(np.bincount(blocks, maxima) >= least * 0.999):
+        cursors = []  # place, postings in the block, largest share
+        for term in query:
+            if inside := [p for p in index.postings[term] if p[0] // BLOCK == block]:
+                cursors.append([0, inside, max(share for _, share in inside)])
         while cursors:
             cursors.sort(key=lambda c: c[1][c[0]][0])
             reach, pivot = 0.0, None
