@@ -10,7 +10,7 @@ vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -108,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     n_centres = int(min(MOST_CENTRES, max(1, total // VECTORS_PER_CENTRE)))
     model = fit_centres(np.stack(sample["embedding"]) if len(sample) else np.ones((1, size)), n_centres)
     shared = spark.sparkContext.broadcast(model)
-    probed = max(1, round(PROBED * len(model.points)))
+    probed = math.ceil(PROBED * len(model.points))
 
     def lists_of(n: int):
         @F.pandas_udf("array<int>")
