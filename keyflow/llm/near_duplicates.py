@@ -2,16 +2,18 @@
 
 Texts with equal shingle sets form a class that its smallest document stands
 for. The minima of many universal hash functions, cut into bands, put similar
-classes into common buckets. Two rounds turn buckets into links:
+classes into common buckets. Buckets become links in two ways:
 
-1. every class is compared with one leader, the smallest document it shares a
-   bucket with; that joins a group of copies without comparing all its pairs;
-2. pairs that share a bucket but not yet a component are compared as well, so
+1. each bucket picks a leader at random, and every class is compared with the
+   closest leader of its buckets. Two such rounds join a group of copies
+   without comparing all its pairs;
+2. pairs that share a bucket but still no component are then all compared, so
    no link that the bands found is lost.
 
-A pair must pass a sketch of its signatures and a bound on the sizes before
-its full sets are read. With 32 bands of 4 minima, a pair at the threshold of
-0.75 is missed about 5 times in a million.
+Before full sets are read, a pair is tested on sketches that give a lower
+bound of the sets' difference; that rules out most pairs and never a link.
+With 32 bands of 4 minima, a pair at the threshold of 0.75 is missed about 5
+times in a million.
 """
 
 from __future__ import annotations
@@ -36,8 +38,10 @@ BANDS = 32
 MINIMA = 4  # in each band
 HASHES = BANDS * MINIMA
 
-# Of the signatures' 128 one-bit parts, a pair at the threshold differs in 16, give or take 3.7.
-SKETCH_DISTANCE = 38
+# Bits of a set's sketch. A bit tells whether an odd number of shingles falls on it, so two
+# sketches differ in at most as many bits as the sets differ in shingles.
+SKETCH_BITS = 2048
+LEADER_ROUNDS = 2
 
 # Candidate pairs up to this number are sent to every executor (16 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
@@ -95,11 +99,11 @@ def profiles(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 found = shingles(text.as_py())
                 if not len(found):  # a set of its own
-                    rows.append((doc_id, 0, f"empty {doc_id}".encode(), [0, 0], []))
+                    rows.append((doc_id, 0, f"empty {doc_id}".encode(), [], []))
                     continue
                 least = minima(found)
-                bits = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
-                sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
+                odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 parts = least.reshape(BANDS, MINIMA).view(np.uint64)
                 buckets = _mixed((_mixed(parts[:, 0] + band) ^ parts[:, 1]) * _ODD + band).view(np.int64)
                 set_id = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
@@ -113,11 +117,37 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, PROFILE)
 
 
+def _difference(a: str, b: str) -> Column:
+    """A lower bound of the number of shingles that only one of the profiles `a` and `b` has."""
+    words = range(SKETCH_BITS // 64)
+    return sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in words)
+
+
 def _plausible(a: str, b: str) -> Column:
     """Whether sizes and sketches of the profiles `a` and `b` allow a link."""
-    size = [F.col(f"{x}.n_shingles") for x in (a, b)]
-    differ = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in (0, 1))
-    return (F.least(*size) * 100 >= F.greatest(*size) * SIMILARITY) & (differ <= SKETCH_DISTANCE)
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    close = _difference(a, b) * (100 + SIMILARITY) <= (x + y) * (100 - SIMILARITY)
+    return (F.least(x, y) * 100 >= F.greatest(x, y) * SIMILARITY) & close
+
+
+def _leader_pairs(placed: DataFrame, profile: DataFrame, seed: int) -> DataFrame:
+    """For each class in `placed` (bucket, doc_id, component): the closest leader of its buckets in another component."""
+    chance = F.xxhash64("doc_id", "bucket", F.lit(seed))
+    leaders = placed.groupBy("bucket").agg(
+        F.min_by("doc_id", chance).alias("leader"),
+        F.min_by("component", chance).alias("leading"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    led = placed.join(leaders.where("least < most"), "bucket").where("component != leading").select("leader", "doc_id").distinct()
+    pairs = (
+        led.alias("pair")
+        .join(profile.alias("a"), F.col("pair.leader") == F.col("a.doc_id"))
+        .join(profile.alias("b"), F.col("pair.doc_id") == F.col("b.doc_id"))
+        .where(_plausible("a", "b"))
+    )
+    closeness = _difference("a", "b") / F.col("a.n_shingles")
+    return pairs.groupBy(F.col("b.doc_id").alias("b")).agg(F.min_by("a.doc_id", closeness).alias("a"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -163,27 +193,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profile = leading.select("doc_id", "n_shingles", "sketch")
 
     entries = leading.select("doc_id", F.explode("buckets").alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    shared = saved(entries.join(crowded.drop("last"), "bucket"), "near_duplicates")
-
-    led = shared.where("leader < doc_id").select("leader", "doc_id").distinct().alias("pair")
-    one_leader = (
-        led.join(profile.alias("a"), F.col("pair.leader") == F.col("a.doc_id"))
-        .join(profile.alias("b"), F.col("pair.doc_id") == F.col("b.doc_id"))
-        .where(_plausible("a", "b"))
-        .groupBy(F.col("b.doc_id").alias("b"))
-        .agg(F.min("a.doc_id").alias("a"))
-    )
-    links = confirmed(one_leader, docs)
-
-    component = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = (
-        shared.select("bucket", "doc_id")
-        .join(component, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = saved(placed.join(mixed, "bucket", "left_semi").join(profile, "doc_id"), "near_duplicates")
+    crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = saved(entries.join(crowded, "bucket"), "near_duplicates")
+
+    def placed(links: DataFrame | None) -> DataFrame:
+        """The crowded buckets' classes, with the components that the links make."""
+        if links is None:
+            return shared.withColumn("component", F.col("doc_id"))
+        component = connected_components(links).withColumnRenamed("node", "doc_id")
+        return shared.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    links = None
+    for seed in range(LEADER_ROUNDS):
+        more = confirmed(_leader_pairs(placed(links), profile, seed), docs)
+        links = more if links is None else links.union(more)
+    now = placed(links)
+    mixed = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = saved(now.join(mixed, "bucket", "left_semi").join(profile, "doc_id"), "near_duplicates")
     a, b = apart.alias("a"), apart.alias("b")
     crossing = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")) & _plausible("a", "b"))
     more = confirmed(crossing.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), docs)
@@ -191,8 +217,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
     members = found.select("doc_id", "n_shingles", "set_id").join(classes.withColumnRenamed("doc_id", "class_id"), "set_id", "left")
     joined = members.join(component, "class_id", "left")
-    placed = joined.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id")))
-    return placed.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    final = joined.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id")))
+    return final.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
