@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 WORDS = "words"
 SPACED = "spaced"
 
@@ -27,9 +30,12 @@ _SPACED = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Between two characters that aren't white space, a single space starts a chunk.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# ASCII punctuation but the apostrophe, which may belong to the letters behind it.
+_PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
+
 # Characters handled at a time, and chunks remembered by a worker: both bound its memory.
 SLICE = 1 << 18
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class ChunkEncoder:
@@ -64,21 +70,44 @@ class ChunkEncoder:
     def learn(self, chunks: Iterable[str]) -> dict[str, bytes]:
         """The memory of chunk ids, as little-endian 32-bit integers, holding all of `chunks`."""
         known = self._known
-        new = [c for c in set(chunks) if c not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, encoded))
+        new = set(chunks).difference(known)
+        if not new:
+            return known
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(chunks)
+        # A word and the punctuation behind it are tokenized apart, so most new chunks are a word seen before.
+        space = "" if self._words else " "
+        parts = {c: (stem, c[len(stem) :]) for c in new if (stem := c.rstrip(_PUNCTUATION)).startswith(space) and stem[len(space) :].isalpha()}
+        stems = [s for s in {s for s, _ in parts.values()} if s not in known]
+        known.update(self._encode_words(stems))
+        rest = {c for c in new if c not in parts} | {tail for _, tail in parts.values()}
+        known.update(self._encode_each([c for c in rest if c not in known]))
+        known.update([(c, known[stem] + known[tail]) for c, (stem, tail) in parts.items() if tail])
         return known
 
+    def _encode_each(self, chunks: list[str]) -> list[tuple[str, bytes]]:
+        encoded = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [(c, array("I", e.ids).tobytes()) for c, e in zip(chunks, encoded)]
+
+    def _encode_words(self, words: list[str]) -> list[tuple[str, bytes]]:
+        """Chunks of letters alone, encoded as one text; the library tells which word an id belongs to."""
+        if not words:
+            return []
+        encoded = self._tokenizer.encode((" " if self._words else "").join(words), add_special_tokens=False)
+        ids, word = np.array(encoded.ids, dtype="<u4"), np.array(encoded.word_ids, dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(word)) + 1).tolist(), len(ids)]
+        if len(cuts) != len(words) + 1:  # some letters become more than one word when normalised
+            return self._encode_each(words)
+        data = ids.tobytes()
+        return [(w, data[4 * a : 4 * b]) for w, a, b in zip(words, cuts, cuts[1:])]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` as little-endian 32-bit integers; none for null."""
         out = []
         for chunks in self.chunks(text or ""):
             known = self.learn(chunks)
-            out.append(b"".join([known[c] for c in chunks]))
+            out.append(b"".join(map(known.__getitem__, chunks)))
         return b"".join(out)
 
 

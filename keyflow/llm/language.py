@@ -151,7 +151,7 @@ def predicted_language(text: Column | str, network: ByteNetwork) -> Column:
             scores.append(float(min(1.0, p.max())))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that Spark doesn't run it again for a filter
 
 
 def learned_network(docs: DataFrame) -> ByteNetwork:

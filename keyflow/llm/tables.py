@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflow.config import run_folder
 
@@ -14,21 +13,35 @@ HELD_OUT_FOLD = 2
 FOLDS = 4
 
 
+# Rows handed to a Python worker at a time. Texts can be long, and Spark's default of 10,000 would
+# have each worker hold tens to hundreds of megabytes.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of at most BATCH_ROWS rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `name` of `tables_dir`, on any file system Spark can read."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str, columns_schema: T.StructType | None = None) -> DataFrame:
+def saved(df: DataFrame, job: str) -> DataFrame:
     """Write `df` below the cluster's checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a
     recomputation, and several readers share one computation.
     """
     spark = df.sparkSession
+    use_small_batches(spark)
     path = run_folder(spark, job)
     df.write.parquet(path)
-    return spark.read.schema(columns_schema or df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def held_out(doc_id: Column | str) -> Column:

@@ -79,11 +79,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on doc_id reaches the files, where it skips stripes and row groups.
     """
-    stored = spark.read.schema(STORED).orc(path).withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int"))
-    sizes = spark.read.schema(STORED).orc(path).select("n_tokens", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int").alias("file"))
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file")
+    stored = spark.read.schema(STORED).orc(path).select("*", number)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file, numbered in document order.
-    files = sizes.groupBy("file").agg(F.sum("n_tokens").alias("size"))
+    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     starts = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     return stored.join(starts, "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "token_ids")
 
