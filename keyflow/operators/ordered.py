@@ -9,10 +9,10 @@ column that never decreases along the order (an offset range, a time slice):
    where a hot key has one row per bucket, not one per record;
 3. finish inside each (key, bucket) and combine with the prefix.
 
-The input is repartitioned once on (key, bucket). Steps 1 and 3 both read
-that one exchange, which Spark reuses, so the input is computed and
-shuffled once; the join with the prefix table and the window in step 3 keep
-its partitioning. When offsets or times are sparse a hot key can have a
+The prepared rows are written once to the run folder. Steps 1 and 3 read from
+there the columns they need, so the work that made the rows is done once, and
+the join with the prefix table and the window in step 3 share one shuffle on
+(key, bucket). When offsets or times are sparse a hot key can have a
 bucket per record, so step 2 recurses: the bucket table is scanned the same
 way over super-buckets. Keys must be non-null.
 """
@@ -24,10 +24,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.config import run_folder
+
 # Buckets of the bucket table per super-bucket at the next level.
 FANOUT = 1024
 
 
+def _prepared(df: DataFrame, level: int) -> DataFrame:
+    """The rows of the outermost scan written and read back; those of inner scans as they are."""
+    if level:
+        return df
+    path = run_folder(df.sparkSession, "ordered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _bucket_name(level: int) -> str:
     return f"_bucket{level}"
 
@@ -81,7 +92,7 @@ def running_aggregates(
     keys = list(keys)
     b = _bucket_name(_level)
     parts = keys + [b]
-    staged = df.withColumn(b, bucket).repartition(*parts)
+    staged = _prepared(df.withColumn(b, bucket), _level).repartition(*parts)
     values = {name: (how, F.col(v) if isinstance(v, str) else v) for name, (how, v) in aggs.items()}
 
     totals = staged.groupBy(*parts).agg(
@@ -138,7 +149,7 @@ def previous_values(
     keys = list(keys)
     b = _bucket_name(_level)
     parts = keys + [b]
-    staged = df.withColumn(b, bucket).repartition(*parts)
+    staged = _prepared(df.withColumn(b, bucket), _level).repartition(*parts)
     payload = F.struct(*[F.col(v) for v in values])
     order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
 

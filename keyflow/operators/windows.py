@@ -9,12 +9,12 @@ time per topic partition in offset order, over records that bear tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow import config
 from keyflow.functions.text import has_tokens, lowered
-from keyflow.operators.ordered import offset_bucket, running_aggregates, time_bucket
+from keyflow.operators.ordered import offset_bucket, running_aggregates
 from keyflow.operators.text import lower_tokens
 
 
@@ -73,42 +73,12 @@ def on_time_words(records: DataFrame, **kw) -> DataFrame:
     return lower_tokens(kept)
 
 
-def window_changelog(words: DataFrame, width: str = config.WINDOW, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
-    """For each token, its (window, word) running count in occurrence order."""
-    staged = words.withColumn("window_start", F.window("timestamp", width).start)
-    return running_aggregates(
-        staged,
-        keys=["window_start", "word"],
-        order=["timestamp", "partition", "offset", "pos"],
-        bucket=time_bucket("timestamp", bucket_ms),
-        aggs={"count": ("sum", F.lit(1).cast("bigint"))},
-    ).select("partition", "offset", "pos", "window_start", "word", "count")
-
-
-def per_task_window_counts(
-    words: DataFrame,
-    tasks: int,
-    width: str = config.WINDOW,
-    offset_width: int = config.OFFSET_BUCKET,
-) -> DataFrame:
-    """Windowed word counts with stream time kept per task after regrouping by word.
-
-    After a repartition by word, each of `tasks` tasks keeps its own stream
-    time over the tokens it receives, in source arrival order (offset, then
-    partition and position). A token is dropped when its window end is at or
-    before its task's stream time. This is how a no-grace windowed count
-    behaves downstream of a shuffle on several partitions; the result depends
-    on `tasks`, unlike the per-source-partition rule.
+def window_changelog(words: DataFrame, width: str = config.WINDOW) -> DataFrame:
+    """For each token, its (window, word) running count in occurrence order.
+
+    A key holds one word's tokens of one window, so a plain window function does.
     """
-    routed = words.withColumn("task", F.pmod(F.xxhash64("word"), F.lit(tasks)))
-    scanned = running_aggregates(
-        routed,
-        keys=["task"],
-        order=["offset", "partition", "pos"],
-        bucket=offset_bucket("offset", offset_width),
-        aggs={"stream_time": ("max", F.col("timestamp"))},
-        inclusive=False,
-    )
-    window_end = F.window("timestamp", width).end
-    kept = scanned.where(F.col("stream_time").isNull() | (window_end > F.col("stream_time")))
-    return tumbling_counts(kept, width)
+    so_far = Window.partitionBy("window_start", "word").orderBy("timestamp", "partition", "offset", "pos")
+    staged = words.withColumn("window_start", F.window("timestamp", width).start)
+    count = F.row_number().over(so_far).cast("bigint").alias("count")
+    return staged.select("partition", "offset", "pos", "window_start", "word", count)

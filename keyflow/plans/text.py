@@ -234,13 +234,3 @@ APPROX_DISTINCT_WORDS_PER_WINDOW_SQL = (
     f"WITH {S.WORDS} SELECT to_timestamp((epoch_ms(\"timestamp\") // 5000) * 5) AS window_start, "
     "CAST(count(DISTINCT word) AS DOUBLE) AS words_estimate FROM words GROUP BY 1"
 )
-
-
-# Tasks after the regrouping shuffle: the text topic's partition count.
-REGROUP_TASKS = 6
-
-
-def windowed_count_repartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windowed word counts with stream time kept per word-regrouped task (6 tasks)."""
-    words = T.lower_tokens(_lines(spark, tables_dir))
-    return W.per_task_window_counts(words, REGROUP_TASKS)

@@ -109,10 +109,16 @@ def read_topic_stream(
     return reader.load(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, on any file system Spark knows, is a folder; an error if there is nothing."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, **kw) -> DataFrame:
     """A landed table of `tables_dir` read as a stream, with its fixed schema."""
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return read_topic_stream(spark, path, SCHEMAS[name], **kw)
     return read_topic_stream(spark, tables_dir, SCHEMAS[name], glob=os.path.basename(path), **kw)
 

@@ -313,6 +313,8 @@ def latest_entities(stream: DataFrame, folder: str) -> DataFrame:
     run_available(ents.select("id", "timestamp", "partition", "offset", *others), f"{folder}/checkpoint",
                   "latest_students", batch=batch)
     version = current_version(spark, f"{folder}/students")
+    if version < 0:  # no entity so far
+        return spark.createDataFrame([], ents.select(*STUDENT_FIELDS, "partition", "offset").schema)
     table = read_version(spark, f"{folder}/students", version)
     return table.select(*STUDENT_FIELDS, "partition", "offset")
 

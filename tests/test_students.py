@@ -1,11 +1,16 @@
 import json
+import random
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.functions.render import five_decimals
 from keyflow.operators import tracking as TR
+from keyflow.plans import streams
 from keyflow.plans import students as plans
-from keyflow.sources.topics import read_table
+from keyflow.sources.topics import BINARY_RECORDS, read_table
 from tests import support
 from tests.records import landing
 
@@ -79,9 +84,37 @@ def test_golden_movement(spark):
     assert latest == {"s1": 3, "s2": 2}
 
 
-def test_five_decimals_round_half_up(spark):
-    df = spark.createDataFrame([(0.015625,), (0.0005,)], "d double")
-    assert [r[0] for r in df.select(F.format_string("%.5f", "d")).collect()] == ["0.01563", "0.00050"]
+def test_five_decimals_round_the_exact_value(spark):
+    rng = random.Random(1)
+    values = [0.0, 0.015625, 0.0005, 0.000035, 12.999995, 1e-9, -0.5] + [(2 * rng.randrange(10**6) + 1) / 200_000 for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values], "d double").select("d", five_decimals(F.col("d"))).collect()
+    for value, line in rows:
+        assert line == str(Decimal(value).quantize(Decimal("0.00001"), ROUND_HALF_UP))
+
+
+def test_strict_decoding_returns_no_row_beside_a_bad_payload(spark, scratch):
+    good = b'{"id":"s1","name":"A","age":2,"course":"C","latitude":0.0,"longitude":0.0}'
+    for name, payloads, fails in (("bad", [good, b"{"], True), ("good", [good], False)):
+        rows = [("k", p, "t", 0, i, datetime(2026, 3, 2)) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, BINARY_RECORDS).write.parquet(f"{scratch}/{name}/student_messages.parquet")
+        if fails:
+            with pytest.raises(Exception, match="undecodable"):
+                plans.decode_students_strict(spark, f"{scratch}/{name}").take(1)
+        else:
+            assert plans.decode_students_strict(spark, f"{scratch}/{name}").count() == 1
+
+
+def test_latest_students_without_any_entity(spark, scratch):
+    spark.createDataFrame([("k", b"{", "t", 0, 1, datetime(2026, 3, 2))], BINARY_RECORDS).write.parquet(f"{scratch}/student_messages.parquet")
+    assert streams.latest_students(spark, scratch).count() == 0
+
+
+def test_streams_read_folders_and_files_by_any_path(spark, scratch, sf001):
+    spark.read.parquet(f"{sf001}/temperature_updates.parquet").write.parquet(f"{scratch}/temperature_updates.parquet")
+    counts = {streams.current_temperatures(spark, scheme + path).count() for path in (scratch, sf001) for scheme in ("", "file://")}
+    assert len(counts) == 1 and counts.pop() > 0
+    with pytest.raises(Exception, match="FileNotFound"):
+        streams.current_temperatures(spark, f"file://{scratch}/none")
 
 
 def test_json_round_trip_of_roster(spark, sf001):

@@ -103,36 +103,3 @@ def test_heavy_words_law(spark, sf001):
     total = counts.agg(F.sum("count")).first()[0]
     heavy = {r.word for r in plans.heavy_words(spark, sf001).collect()}
     assert heavy == {r.word for r in counts.where(F.col("count") * 1000 >= total).collect()}
-
-
-def test_repartitioned_counts_brute_force(spark):
-    # Brute force of the per-task rule over a tiny landing, one task per word.
-    rows = [(None, "a b", 0, 0, 1), (None, "b", 0, 1, 6), (None, "a", 1, 2, 2), (None, "b", 1, 3, 3)]
-    words = T.lower_tokens(landing(spark, rows))
-    got = {
-        (r.window_start.second, r.word): r["count"]
-        for r in plans.W.per_task_window_counts(words, tasks=1).collect()
-    }
-    # One task sees a@1 b@1 b@6 a@2 b@3 in offset order: a@2 and b@3 are late after b@6.
-    assert got == {(0, "a"): 1, (0, "b"): 1, (5, "b"): 1}
-
-
-def test_repartitioned_counts_match_pandas_brute_force(spark, sf001):
-    words = T.lower_tokens(plans._lines(spark, sf001))
-    tasks = plans.REGROUP_TASKS
-    routed = words.select(
-        "partition", "offset", "pos", "word", F.unix_micros("timestamp").alias("ts"),
-        F.pmod(F.xxhash64("word"), F.lit(tasks)).alias("task"),
-    ).toPandas()
-    routed = routed.sort_values(["task", "offset", "partition", "pos"])
-    routed["before"] = routed.groupby("task")["ts"].transform(lambda s: s.cummax().shift(1))
-    routed["end"] = (routed["ts"] // 5_000_000) * 5_000_000 + 5_000_000
-    kept = routed[routed["before"].isna() | (routed["end"] > routed["before"])]
-    want = kept.assign(start=kept["ts"] // 5_000_000 * 5).groupby(["start", "word"]).size().to_dict()
-    got = {
-        (r.s, r.word): r["count"]
-        for r in plans.windowed_count_repartitioned(spark, sf001)
-        .select(F.unix_seconds("window_start").alias("s"), "word", "count")
-        .collect()
-    }
-    assert got == want

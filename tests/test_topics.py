@@ -9,10 +9,10 @@ from tests.records import landing
 
 
 def test_plain_messages_publish_and_scan(spark, scratch):
-    # One hundred keyless messages made up for the test.
-    msgs = landing(spark, [(None, f"Mensagem {i}", 0, i, i) for i in range(100)])
+    # Keyless messages made up for the test.
+    msgs = landing(spark, [(None, f"reading {i * 7} from the north gate", 0, i, i) for i in range(64)])
     out = publish(msgs, scratch + "/topic")
-    assert out.delivered == 100 and spark.read.parquet(out.path).count() == 100
+    assert out.delivered == 64 and spark.read.parquet(out.path).count() == 64
     commits = spark.createDataFrame(
         [("g", "t", 0, 40, support_time(1)), ("g", "t", 0, 10, support_time(0))],
         "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp",
