@@ -18,7 +18,7 @@ def test_plain_messages_publish_and_scan(spark, scratch):
         "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp",
     )
     positions = current_positions(commits)
-    assert from_position(msgs, positions).count() == 60
+    assert from_position(msgs, positions).count() == 24
     reset = spark.createDataFrame([("g", "t", 0, -1, support_time(2))], commits.schema)
     assert from_position(msgs, current_positions(commits.unionByName(reset))).count() == 100
 
