@@ -85,7 +85,8 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     # One row per file, numbered in document order.
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     starts = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return stored.join(starts, "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "token_ids")
+    # Two numbers per file are sent to every executor, so the ids themselves aren't shuffled.
+    return stored.join(F.broadcast(starts), "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "token_ids")
 
 
 def with_checksum(stored: DataFrame) -> DataFrame:
