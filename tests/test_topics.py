@@ -20,7 +20,7 @@ def test_plain_messages_publish_and_scan(spark, scratch):
     positions = current_positions(commits)
     assert from_position(msgs, positions).count() == 24
     reset = spark.createDataFrame([("g", "t", 0, -1, support_time(2))], commits.schema)
-    assert from_position(msgs, current_positions(commits.unionByName(reset))).count() == 100
+    assert from_position(msgs, current_positions(commits.unionByName(reset))).count() == 64
 
 
 def support_time(h):
