@@ -99,6 +99,11 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def number_of(spans: Column | str, kind: str) -> Column:
+    """How many of the spans are of `kind`."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, the listed spans and their sha256."""
     docs = read_table(spark, tables_dir, "documents")
@@ -106,7 +111,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = listed(F.col("found"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in RULES],
+        *[number_of("found", r.kind).alias(f"n_{r.kind}") for r in RULES],
         F.sha2(spans, 256).alias("base_sha256"),
         spans.alias("spans"),
     )

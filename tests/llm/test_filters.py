@@ -1,5 +1,6 @@
 """Secrets, languages, toxicity and leaked test items on texts made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -34,6 +35,19 @@ def test_secret_spans_equal_separate_searches(spark):
     assert tuple(nothing) == ([], None)
 
 
+def test_secrets_of_a_documents_table(spark, scratch):
+    # Made-up credentials of every kind.
+    texts = ["token=abcdefghijkl AKIAABCDEFG01234567 x", "deadbeefdeadbeef deadbeefdeadbeef0", "é secret: 0123456789abcdef", "nothing", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = secrets.document_secrets(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    for r in rows:
+        expected = spans(texts[r["doc_id"]] or "")
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in expected)
+        assert [r[f"n_{k}"] for k in ("assign", "access", "hex")] == [sum(s[0] == k for s in expected) for k in ("assign", "access", "hex")]
+        assert (r["spans"], r["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+
+
 SYLLABLES = {"xa": ["tion", "the", "ing", "ou"], "xb": ["keit", "sch", "ung", "zu"], "xc": ["eau", "ré", "qui", "eux"]}
 
 
