@@ -327,54 +327,53 @@ def quarantine_payloads(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.parquet(out)
 
 
+def _with_neighbours(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `new` entities and those `earlier` ones whose movement, or whose successor's, depends on them.
+
+    Per id with new entities these are the earlier ones between the first and
+    the last new one, and the nearest on either side.
+    """
+    order = F.struct(*TR.ENTITY_ORDER)
+    span = new.groupBy("id").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    side = F.when(order < F.col("first"), -1).when(order > F.col("last"), 1).otherwise(0)
+    placed = earlier.join(span, "id").select(*new.columns, side.alias("side"))
+    row = F.struct(*TR.ENTITY_ORDER, *[c for c in new.columns if c not in TR.ENTITY_ORDER])
+    nearest = (
+        placed.where("side != 0")
+        .groupBy("id", "side")
+        .agg(F.max(row).alias("latest"), F.min(row).alias("earliest"))
+        .select(F.when(F.col("side") < 0, F.col("latest")).otherwise(F.col("earliest")).alias("row"))
+    )
+    return new.unionByName(placed.where("side = 0").drop("side")).unionByName(nearest.select("row.*"))
+
+
 def track_students(stream: DataFrame, folder: str) -> DataFrame:
     """Movements of every student and its latest state, under one checkpoint.
 
-    The per-id state holds the last entity applied, so its position and the
-    source position are restored together after a restart. Bad payloads
-    travel in the same query as kind 'bad' rows. Each batch appends the
-    movements with their report lines and the quarantined records, and
-    upserts the changed students into a state table version. Returns the
-    movements with their lines.
+    Each batch writes its records once, parsed, with bad payloads told apart,
+    and upserts the changed students into a state table version. Movements are
+    computed for the batch's entities and the earlier ones beside them, so an
+    entity that lands late gets its movement and corrects its successor's.
+    Returns the latest movement of every record, with its report line.
     """
     spark = stream.sparkSession
-    classified = TR.classify(stream)
-    ents = TR.entities(TR.decoded(classified)).withColumn("ts_us", F.unix_micros("timestamp"))
-    tracked = ents.select("id", "partition", "offset", "timestamp", "ts_us", *[c for c in STUDENT_FIELDS if c != "id"])
-    out = tracked.groupBy("id").applyInPandasWithState(
-        ST.track_entity,
-        outputStructType=ST.TRACK_SCHEMA,
-        stateStructType=ST.TRACK_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    bad = TR.quarantine(classified.dropDuplicates(RECORD_ID)).select(
-        F.lit("bad").alias("kind"),
-        "partition",
-        "offset",
-        F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("double").alias("distance"),
-        F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("int").alias("age"),
-        F.lit(None).cast("string").alias("course"),
-        F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        "key",
-        "reason",
-    )
+    parsed = TR.sorted_out(TR.classify(stream.dropDuplicates(RECORD_ID)))
+    others = [c for c in STUDENT_FIELDS if c != "id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(TR.movement_lines(df.where(F.col("kind") == "move")), f"{folder}/moves", batch_id)
-        write_batch(df.where(F.col("kind") == "bad").select("partition", "offset", "key", "reason"),
-                    f"{folder}/quarantine", batch_id)
-        latest = df.where(F.col("kind") == "state").select(*STUDENT_FIELDS, "partition", "offset")
-        upsert_batch(df.sparkSession, f"{folder}/students", latest, ["id"], batch_id)
-        df.unpersist()
-
-    run_available(out.unionByName(bad), f"{folder}/checkpoint", "track_students", batch=batch)
-    return read_batches(spark, f"{folder}/moves").drop(BATCH_ID)
+        write_batch(df, f"{folder}/records", batch_id)
+        records = read_batches(df.sparkSession, f"{folder}/records")
+        landed = records.where(F.col(BATCH_ID) == batch_id)
+        write_batch(landed.where("status = 'bad'").select("partition", "offset", "key", "reason"), f"{folder}/quarantine", batch_id)
+        good = TR.entities(records.where("status = 'ok'")).select(BATCH_ID, *TR.ENTITY_ORDER, *STUDENT_FIELDS)
+        new = good.where(F.col(BATCH_ID) == batch_id)
+        position = ["id", *TR.ENTITY_ORDER, "latitude", "longitude"]
+        touched = _with_neighbours(new.select(*position), good.where(F.col(BATCH_ID) < batch_id).select(*position))
+        write_batch(TR.movement_lines(TR.movements(touched)), f"{folder}/moves", batch_id)
+        upsert_latest(df.sparkSession, f"{folder}/students", new, ["id"], TR.ENTITY_ORDER, others, batch_id)
+
+    run_available(parsed, f"{folder}/checkpoint", "track_students", batch=batch)
+    return latest_updates(read_batches(spark, f"{folder}/moves"), ["partition", "offset"], ["id", "distance", "line"])
 
 
 def tracked_students(spark, folder: str) -> DataFrame:

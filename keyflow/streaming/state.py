@@ -25,14 +25,6 @@ CITY_DELTAS_SCHEMA = "city string, delta bigint"
 CITY_STATE_SCHEMA = "offset bigint, city string"
 
 
-def _columns(chunks: Iterator[pd.DataFrame], names: list[str]) -> dict[str, np.ndarray]:
-    """The chunks of one key as numpy arrays, one per column."""
-    frames = list(chunks)
-    if len(frames) == 1:
-        return {n: frames[0][n].to_numpy() for n in names}
-    return {n: np.concatenate([f[n].to_numpy() for f in frames]) for n in names}
-
-
 def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Net count changes of one user's batch: -1 for the old city, +1 for the new.
 
@@ -91,58 +83,6 @@ def late_filter(columns: list[str]):
     return fold
 
 
-TRACK_SCHEMA = (
-    "kind string, partition int, offset bigint, id string, distance double, name string, age int, "
-    "course string, latitude double, longitude double, timestamp timestamp, key string, reason string"
-)
-TRACK_STATE_SCHEMA = "ts_us bigint, partition int, offset bigint, latitude double, longitude double"
-
-
-_TRACK_INPUT = ["ts_us", "partition", "offset", "id", "name", "age", "course", "latitude", "longitude", "timestamp"]
-
-
-def track_entity(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Movements of one entity since the previous batch, and its latest state.
-
-    The state is the last entity applied: its order (time, partition,
-    offset) and position. Copies inside the batch collapse, and rows not
-    after the state, such as copies landing in a later batch, are skipped.
-    Emits kind 'move' rows with the planar distance and one kind 'state' row
-    holding the latest whole entity.
-    """
-    c = _columns(chunks, _TRACK_INPUT)
-    order = np.lexsort((c["offset"], c["partition"], c["ts_us"]))
-    ts, part, off = c["ts_us"][order], c["partition"][order], c["offset"][order]
-    keep = np.ones(len(order), dtype=bool)
-    keep[1:] = (ts[1:] != ts[:-1]) | (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-    if state.exists:
-        s_ts, s_p, s_o, s_lat, s_lon = state.get
-        keep &= (ts > s_ts) | ((ts == s_ts) & ((part > s_p) | ((part == s_p) & (off > s_o))))
-    rows = order[keep]
-    if not len(rows):
-        return
-    lat = c["latitude"][rows].astype("float64")
-    lon = c["longitude"][rows].astype("float64")
-    prev_lat = np.concatenate([[s_lat if state.exists else np.nan], lat[:-1]])
-    prev_lon = np.concatenate([[s_lon if state.exists else np.nan], lon[:-1]])
-    dlat, dlon = lat - prev_lat, lon - prev_lon
-    distance = np.sqrt(dlat * dlat + dlon * dlon)
-    moved = ~np.isnan(prev_lat)
-    picked = np.concatenate([rows[moved], rows[-1:]])
-    out = {n: c[n][picked] for n in ["partition", "offset", "id", "name", "age", "course", "latitude", "longitude", "timestamp"]}
-    out["kind"] = np.array(["move"] * int(moved.sum()) + ["state"], dtype=object)
-    out["distance"] = np.concatenate([distance[moved], [np.nan]])
-    out["key"] = np.full(len(picked), None, dtype=object)
-    out["reason"] = np.full(len(picked), None, dtype=object)
-    last = rows[-1]
-    state.update((int(c["ts_us"][last]), int(c["partition"][last]), int(c["offset"][last]), float(lat[-1]), float(lon[-1])))
-    cols = [
-        "kind", "partition", "offset", "id", "distance", "name", "age", "course", "latitude", "longitude",
-        "timestamp", "key", "reason",
-    ]
-    yield pd.DataFrame({n: out[n] for n in cols})
-
-
 ENRICH_SCHEMA = "partition int, offset bigint, user string, city string, temperature string, timestamp timestamp"
 ENRICH_STATE_SCHEMA = "known boolean, temperature string"
 

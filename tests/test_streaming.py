@@ -10,9 +10,9 @@ from keyflow.streaming import jobs as J
 from tests import support
 
 
-def _land(spark, tables_dir, name, folder, parts, by_time=False):
-    """Write `parts` slices of a table, each as its own file, in row order or record-time order."""
-    order = F.unix_micros("timestamp") if by_time else F.monotonically_increasing_id()
+def _land(spark, tables_dir, name, folder, parts, newest_first=False):
+    """Write `parts` slices of a table, each as its own file, in row order or from the latest record time back."""
+    order = -F.unix_micros("timestamp") if newest_first else F.monotonically_increasing_id()
     df = read_table(spark, tables_dir, name).withColumn("_i", order)
     n = df.count()
     ids = sorted(r._i for r in df.select("_i").collect())
@@ -89,9 +89,9 @@ def test_incremental_runs_keep_one_table(spark, sf001, scratch, duck_sf001):
     support.assert_same_rows(again, duck_sf001, text.WORD_COUNT_SQL)
 
 
-def _run_in_slices(spark, sf001, scratch, name, parts, job, by_time=False):
+def _run_in_slices(spark, sf001, scratch, name, parts, job, newest_first=False):
     """Land `parts` slices one at a time and run `job` on the same folder after each."""
-    slices = _land(spark, sf001, name, scratch + "/slices", parts, by_time)
+    slices = _land(spark, sf001, name, scratch + "/slices", parts, newest_first)
     landing = scratch + "/landing"
     os.makedirs(landing)
     result = None
@@ -117,12 +117,11 @@ def test_upserted_table_continues_after_restart(spark, sf001, scratch, duck_sf00
     )
 
 
-def test_tracking_keeps_state_across_restarts(spark, sf001, scratch, duck_sf001):
+def test_tracking_takes_late_entities_across_restarts(spark, sf001, scratch, duck_sf001):
     from keyflow.plans import students
 
-    # Entities are ordered by record time, so slices land in that order here;
-    # an entity landing after a newer one of its id is skipped by a stream.
-    moves = _run_in_slices(spark, sf001, scratch, "student_messages", 2, J.track_students, by_time=True)
+    # Every slice is older than the one before, so all entities of the later ones land late.
+    moves = _run_in_slices(spark, sf001, scratch, "student_messages", 3, J.track_students, newest_first=True)
     support.assert_same_rows(moves, duck_sf001, students.TRACK_STUDENTS_SQL)
     quarantined = spark.read.parquet(scratch + "/job/quarantine").drop("batch_id")
     support.assert_same_rows(quarantined, duck_sf001, students.VALIDATE_STUDENT_PAYLOADS_SQL)
