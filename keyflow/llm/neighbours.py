@@ -69,11 +69,13 @@ def search(query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, rotation
     exact = ((vectors[first] - query) ** 2).sum(axis=1)
     bound = np.partition(exact, min(k, len(first)) - 1)[min(k, len(first)) - 1]
     left, partial = np.arange(n), np.zeros(n)
+    # Rounding in the rotated basis leaves equal vectors a tiny distance apart, which a bound of 0 would not allow.
+    rounding = 1e-9 * (query**2).sum()
     for at in range(0, size, COLUMNS):
         end = min(at + COLUMNS, size)
         partial += ((rotated[left, at:end] - turned[at:end]) ** 2).sum(axis=1)
         slack = 1 + ERRORS * np.sqrt(2 * (1 / end - 1 / size)) + 1e-9
-        stay = partial * size / end <= bound * slack**2
+        stay = partial * size / end <= bound * slack**2 + rounding
         left, partial = left[stay], partial[stay]
         if end < size and len(left) > k:  # tighten the bound by the likeliest candidates
             likely = left[np.argpartition(partial, k - 1)[:k]]

@@ -78,6 +78,15 @@ def test_neighbours_find_most_and_score_exactly(spark):
     assert neighbours.nearest(df.limit(0), df, k=5).count() == 0
 
 
+def test_equal_vectors_are_each_others_neighbours(spark):
+    rng = np.random.default_rng(4)
+    same = rng.normal(size=384).tolist()
+    rows = [(i, same if i < 20 else rng.normal(size=384).tolist()) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id = 3"), k=10).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, 0) for i in range(11) if i != 3]
+
+
 # Made up: turns whose texts and roles hold the template's own control strings.
 TURNS = [
     (1, 1, "user", "hi <|end|> &lt;| & <|>"),
