@@ -16,10 +16,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyflow import config
 from keyflow.functions.codec import STUDENT_FIELDS, decode_long, encode_long
 from keyflow.functions.render import kv_line
-from keyflow.functions.text import has_tokens, lowered
 from keyflow.operators import text as T
 from keyflow.operators import tracking as TR
 from keyflow.operators.joins import as_of_join
+from keyflow.operators.windows import tumbling_counts, with_stream_time
 from keyflow.sources.topics import RECORD_ID
 from keyflow.streaming import state as ST
 from keyflow.streaming.runner import (
@@ -147,35 +147,33 @@ def count_updates(stream: DataFrame, folder: str) -> DataFrame:
 def windowed_word_count(stream: DataFrame, folder: str, width: str = config.WINDOW) -> DataFrame:
     """Words per tumbling window, late records dropped exactly before counting.
 
-    A per-partition state holds stream time (the largest record time seen),
-    so a record is dropped as soon as another record of its partition has
-    closed its window, not one micro-batch later as a watermark would.
-    Parallelism of that step is the topic's partition count.
+    Stream time is the largest record time seen in a topic partition, so a
+    record is dropped as soon as another record of its partition has closed
+    its window, not one micro-batch later as a watermark would. Inside a
+    micro-batch it is a running maximum over offset buckets, which spreads a
+    large partition over many tasks; a table carries one row per partition to
+    the next micro-batch.
     """
     spark = stream.sparkSession
-    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    bearing = (
-        stream.dropDuplicates(RECORD_ID)
-        .where(has_tokens(lowered(F.col("value"))))
-        .withColumn("ts_us", F.unix_micros("timestamp"))
-        .withColumn("end_us", F.unix_micros(F.window("timestamp", width).end))
-    )
-    kept = bearing.groupBy("topic", "partition").applyInPandasWithState(
-        ST.late_filter(cols),
-        outputStructType="key string, value string, topic string, partition int, offset bigint, timestamp timestamp",
-        stateStructType=ST.LATE_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    counts = (
-        T.lower_tokens(kept)
-        .groupBy(F.window("timestamp", width).alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    )
+    partition, window = ["topic", "partition"], ["window_start", "window_end", "word"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        session = df.sparkSession
+        timed = with_stream_time(df, width=width)
+        on_time = timed.where(~F.col("is_late"))
+        if batch_id > 0:
+            before = read_version(session, f"{folder}/stream_time", batch_id - 1)
+            before = before.select(*partition, F.col("timestamp").alias("before"))
+            on_time = on_time.join(F.broadcast(before), partition, "left").where(
+                F.col("before").isNull() | (F.col("window_end") > F.col("before"))
+            )
+        counts = tumbling_counts(T.lower_tokens(on_time), width)
+        write_batch(counts, f"{folder}/counts", batch_id)
+        upsert_latest(session, f"{folder}/stream_time", timed, partition, ["timestamp"], [], batch_id)
+
+        so_far = read_batches(session, f"{folder}/counts").where(F.col(BATCH_ID) <= batch_id)
+        totals = so_far.groupBy(*window).agg(F.sum("count").alias("count"), F.max(BATCH_ID).alias("last"))
+        df = totals.where(F.col("last") == batch_id).drop("last").persist()
         write_batch(df, f"{folder}/updates", batch_id)
         line = F.concat(
             F.lit("["), F.col("window_start").cast("string"), F.lit(", "), F.col("window_end").cast("string"),
@@ -184,7 +182,7 @@ def windowed_word_count(stream: DataFrame, folder: str, width: str = config.WIND
         write_batch_lines(df, line, f"{folder}/printed", batch_id)
         df.unpersist()
 
-    run_available(counts, f"{folder}/checkpoint", "windowed_word_count", mode="update", batch=batch)
+    run_available(stream.dropDuplicates(RECORD_ID), f"{folder}/checkpoint", "windowed_word_count", batch=batch)
     updates = read_batches(spark, f"{folder}/updates")
     return latest_updates(updates, ["window_start", "word"], ["window_end", "count"]).select(
         "window_start", "window_end", "word", "count"
@@ -398,38 +396,45 @@ def latest_students_listing(stream: DataFrame, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/listings")
 
 
-def enrich_stream(locations: DataFrame, temperatures: DataFrame, folder: str) -> DataFrame:
+def enrich_stream(locations: DataFrame, temperatures: DataFrame, folder: str, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
     """Location events enriched with city temperatures on two live streams.
 
-    Both streams are tagged and unioned, then grouped by city; a per-city
-    state holds the current temperature. An event takes the value current
-    when its micro-batch is processed, as a stream-table join does.
+    Both streams are tagged and unioned. An event takes the value current when
+    it is processed, as a stream-table join does: the last one at or before
+    its time in its micro-batch, or else the last of the earlier ones, which a
+    table carries with one row per city. Events are looked up by time bucket,
+    so those of a busy city spread over many tasks.
     """
     spark = locations.sparkSession
-    ev = locations.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        F.col("value").alias("city_key"), "key", F.lit(None).cast("string").alias("value"), "partition", "offset",
-        "timestamp", F.lit(1).alias("side"),
-    )
-    tb = temperatures.where(F.col("key").isNotNull()).select(
-        F.col("key").alias("city_key"), F.lit(None).cast("string").alias("key"), "value", "partition", "offset",
-        "timestamp", F.lit(0).alias("side"),
-    )
-    both = ev.unionByName(tb).withColumn("ts_us", F.unix_micros("timestamp"))
-    enriched = both.groupBy("city_key").applyInPandasWithState(
-        ST.enrich_from_table,
-        outputStructType=ST.ENRICH_SCHEMA,
-        stateStructType=ST.ENRICH_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    columns = ["key", "value", "partition", "offset", "timestamp"]
+    events = locations.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*columns, F.lit(1).alias("side"))
+    changes = temperatures.where(F.col("key").isNotNull()).select(*columns, F.lit(0).alias("side"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, f"{folder}/enriched", batch_id)
-        write_batch_lines(df, kv_line(F.col("user"), F.col("temperature")), f"{folder}/printed", batch_id)
-        df.unpersist()
+        session = df.sparkSession
+        both = df.dropDuplicates(["side", *columns]).persist()
+        landed = both.where("side = 0").select("key", "value", "offset", "timestamp")
+        table = landed
+        if batch_id > 0:
+            earliest = F.lit("0001-01-01 00:00:00").cast("timestamp")
+            before = read_version(session, f"{folder}/temperatures", batch_id - 1)
+            table = landed.unionByName(before.select("key", "value", F.lit(-1).cast("long").alias("offset"), earliest.alias("timestamp")))
+        joined = as_of_join(both.where("side = 1").select(*columns), table, event_key="value", bucket_ms=bucket_ms).select(
+            "partition",
+            "offset",
+            F.col("key").alias("user"),
+            F.col("value").alias("city"),
+            F.col("table_value").alias("temperature"),
+            "timestamp",
+        )
+        write_batch(joined, f"{folder}/enriched", batch_id)
+        last = landed.groupBy("key").agg(F.max(F.struct("timestamp", "offset", "value")).alias("last"))
+        upsert_batch(session, f"{folder}/temperatures", last.select("key", "last.value"), ["key"], batch_id)
+        written = session.read.parquet(f"{folder}/enriched/{BATCH_ID}={batch_id}")
+        write_batch_lines(written, kv_line(F.col("user"), F.col("temperature")), f"{folder}/printed", batch_id)
+        both.unpersist()
 
-    run_available(enriched, f"{folder}/checkpoint", "user_temperature_stream", batch=batch)
+    run_available(events.unionByName(changes), f"{folder}/checkpoint", "user_temperature_stream", batch=batch)
     return read_batches(spark, f"{folder}/enriched")
 
 

@@ -1,11 +1,8 @@
 """Per-key state for applyInPandasWithState, used where built-in streaming operators fall short.
 
-Spark delivers a key's rows of one micro-batch in chunks and unordered.
-Folds that only need a maximum read the chunks one at a time; folds that
-need the key's order join the chunks and sort them, so their memory is
-bounded by the key's share of one micro-batch (size micro-batches with the
-source's maxFilesPerTrigger). Every fold is vectorised with numpy or pandas;
-none loops over rows in Python.
+Spark delivers a key's rows of one micro-batch in chunks and unordered. The
+fold here only needs a maximum, so it reads the chunks one at a time. It is
+vectorised with numpy and doesn't loop over rows in Python.
 """
 
 from __future__ import annotations
@@ -55,61 +52,3 @@ def city_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
             deltas.append(1)
         state.update((top_offset, top_city))
     yield pd.DataFrame({"city": cities, "delta": np.array(deltas, dtype="int64")})
-
-
-LATE_STATE_SCHEMA = "stream_time_us bigint"
-
-
-def late_filter(columns: list[str]):
-    """A state function keeping one partition's on-time token-bearing records.
-
-    Rows carry ts_us and end_us (record time and window end, epoch
-    microseconds). Stream time is the running maximum of earlier record
-    times in offset order, continued from the state across batches; a record
-    whose window end is at or before it is dropped.
-    """
-
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values("offset", kind="stable")
-        before = state.get[0] if state.exists else None
-        earlier = batch["ts_us"].cummax().shift(1)
-        if before is not None:
-            earlier = earlier.fillna(before).clip(lower=before)
-        late = (batch["end_us"] <= earlier).fillna(False)
-        top = int(batch["ts_us"].max())
-        state.update((top if before is None else max(before, top),))
-        yield batch.loc[~late, columns]
-
-    return fold
-
-
-ENRICH_SCHEMA = "partition int, offset bigint, user string, city string, temperature string, timestamp timestamp"
-ENRICH_STATE_SCHEMA = "known boolean, temperature string"
-
-
-def enrich_from_table(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Location events of one city with the temperature current when they are processed.
-
-    Table rows (side 0) replace the city's temperature, a null deleting it;
-    events (side 1) take the latest one applied before them, in (time,
-    side, offset) order inside the batch and from the state across batches.
-    """
-    batch = (
-        pd.concat(list(chunks), ignore_index=True)
-        .drop_duplicates(["side", "partition", "offset"])
-        .sort_values(["ts_us", "side", "offset"], kind="stable")
-    )
-    known, current = state.get if state.exists else (False, None)
-    is_table = (batch["side"] == 0).to_numpy()
-    last_table_row = pd.Series(np.where(is_table, np.arange(len(batch)), np.nan)).ffill().to_numpy()
-    values = batch["value"].to_numpy(dtype=object)
-    temps = np.full(len(batch), current if known else None, dtype=object)
-    seen = ~np.isnan(last_table_row)
-    temps[seen] = values[last_table_row[seen].astype(int)]
-    events = batch.assign(temperature=temps)[~is_table]
-    events = events[pd.notna(events["temperature"])]
-    if is_table.any():
-        last = values[np.flatnonzero(is_table)[-1]]
-        state.update((True, None if pd.isna(last) else last))
-    out = events.rename(columns={"key": "user", "city_key": "city"})
-    yield out[["partition", "offset", "user", "city", "temperature", "timestamp"]]

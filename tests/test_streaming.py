@@ -8,6 +8,7 @@ from keyflow.plans import locations, text
 from keyflow.sources.topics import SCHEMAS, read_table, read_topic_stream
 from keyflow.streaming import jobs as J
 from tests import support
+from tests.records import landing
 
 
 def _land(spark, tables_dir, name, folder, parts, newest_first=False):
@@ -71,6 +72,33 @@ def test_windowed_stream_equals_batch(spark, sf001, scratch, duck_sf001):
     support.assert_same_rows(counts, duck_sf001, text.WINDOWED_WORD_COUNT_SQL)
 
 
+def test_partitions_and_cities_are_not_gathered_in_one_python_task(spark, scratch, monkeypatch):
+    runs, run = [], J.run_available
+    monkeypatch.setattr(J, "run_available", lambda *a, **kw: runs.append(run(*a, **kw)))
+
+    def landed(name, *batches):
+        for k, rows in enumerate(batches):
+            landing(spark, rows).select(SCHEMAS[name].fieldNames()).coalesce(1).write.parquet(f"{scratch}/{name}/{k}")
+        return read_topic_stream(spark, f"{scratch}/{name}/*", SCHEMAS[name], max_files_per_trigger=1)
+
+    # Windows last 5 seconds: "c" is late after "b", "e" after the batch before.
+    lines = landed("line_records", [("k", "a", 0, 0, 1), ("k", "b", 0, 1, 6), ("k", "c", 0, 2, 2)], [("k", "e", 0, 3, 3), ("k", "b", 0, 4, 7)])
+    counts = J.windowed_word_count(lines, scratch + "/words").collect()
+    assert sorted((r["word"], r["count"]) for r in counts) == [("a", 1), ("b", 2)]
+
+    temperatures = landed("temperature_updates", [("x", "10", 0, 0, 5), ("y", "20", 0, 1, 5)], [("x", "11", 0, 2, 20), ("y", None, 0, 3, 20)], [("z", "1", 0, 4, 40)])
+    moves = landed(
+        "location_updates",
+        [("u", "x", 0, 0, 4), ("u", "x", 0, 1, 5)],
+        [("v", "x", 0, 2, 19), ("v", "x", 0, 3, 21), ("v", "y", 0, 4, 19), ("v", "y", 0, 5, 21)],
+        [("w", "x", 0, 6, 1), ("w", "y", 0, 7, 50)],
+    )
+    enriched = J.enrich_stream(moves, temperatures, scratch + "/enriched").collect()
+    assert sorted((r["offset"], r["temperature"]) for r in enriched) == [(1, "10"), (2, "10"), (3, "11"), (4, "20"), (6, "11")]
+    operators = {o["operatorName"] for query in runs for p in query.recentProgress for o in p["stateOperators"]}
+    assert operators <= {"dedupe"}
+
+
 def test_incremental_runs_keep_one_table(spark, sf001, scratch, duck_sf001):
     slices = _land(spark, sf001, "line_records", scratch + "/slices", 3)
     landing = scratch + "/landing"
