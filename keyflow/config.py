@@ -37,6 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_run_folders: set[str] = set()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`, below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/keyflow/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/keyflow/{job}/{uuid.uuid4().hex}"
+    _run_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove an intermediate result: a folder that `run_folder` named in this process, and no other."""
+    _run_folders.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
