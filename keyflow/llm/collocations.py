@@ -14,10 +14,12 @@ costs time but changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,12 +126,14 @@ class PhraseCounter:
         return pa.RecordBatch.from_arrays(values, names=[*KEYS, "count"])
 
 
-def scan_shard(docs: DataFrame, frequent: np.ndarray, scan: int, shards: int) -> DataFrame:
-    """Counts of the words and phrases that take part in scan number `scan`, in its shard of `docs` (lang, text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def scan_shard(docs: DataFrame, frequent: Broadcast, scan: int, shards: int) -> DataFrame:
+    """Counts of the words and phrases that take part in scan number `scan`, in its shard of `docs` (lang, text).
+
+    `frequent` holds the table of frequent phrases, compressed.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(shared.value, scan, shards)
+        counter = PhraseCounter(np.frombuffer(zlib.decompress(frequent.value), np.uint8), scan, shards)
         waiting: dict[str, list[str]] = {}
         size = 0
         for batch in batches:
@@ -185,12 +189,14 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, shards: int =
     counts, path = None, None
     scan, latest = 0, 0
     while scan <= latest + shards:  # phrases that joined in last still complete their circle
-        found = scan_shard(docs, frequent, scan, shards)
+        shared = spark.sparkContext.broadcast(zlib.compress(frequent, 1))
+        found = scan_shard(docs, shared, scan, shards)
         if counts is not None:
             still = (F.col("joined") + shards > scan) | (F.col("count") >= threshold) | F.col("w1").isNull()
             found = found.unionByName(counts.where(still))
         before, path = path, run_folder(spark, "collocations")
         found.groupBy(*KEYS).agg(F.sum("count").alias("count")).write.parquet(path)
+        shared.destroy()
         if before:
             discard(spark, before)
         counts = spark.read.schema(COUNTS).parquet(path)
