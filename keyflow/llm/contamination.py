@@ -5,13 +5,18 @@ query: all items above a threshold are retrieved by WAND with block maxima,
 which skips blocks of items, and items in a block, whose bound stays below it.
 A retrieved item counts once the document also holds most of its question and
 most of its answer, word sequence by word sequence.
+
+A copy doesn't have to be whole. Of an item without a separate answer, any
+`shortest_copy` words in a row, from its start, middle or end, are found.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +32,15 @@ BLOCK = 4  # entries in a block
 
 K1, B = 1.2, 0.75
 
-# Retrieve at this part of the score an item reaches on its own text.
+# Retrieve at this part of the score an item reaches on its own text, or less if OVERLAP of its words in a row score less.
 RETRIEVED = 0.5
 # Confirm when this part of the question's and of the answer's word sequences is there.
 OVERLAP = 0.6
 SEQUENCE_WORDS = 3
 
+# Items indexed at a time. The driver and every worker hold one such index.
+INDEXED = 2000
+
 MATCHES = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 _WORD = re.compile(r"\w+")
 
@@ -66,13 +74,14 @@ class ItemIndex(NamedTuple):
 def build_index(items: Iterable[Item]) -> ItemIndex:
     """The BM25 index of the items; those without any word are left out."""
     items = [i for i in items if i.question or i.answer]
-    entries, counts = [], []
+    entries, texts = [], []
     for number, item in enumerate(items):
         words = item.question + item.answer
         parts = -(-len(words) // STRETCH)
         for k in range(parts):
             entries.append(number)
-            counts.append(Counter(words[k * len(words) // parts : (k + 1) * len(words) // parts]))
+            texts.append(words[k * len(words) // parts : (k + 1) * len(words) // parts])
+    counts = list(map(Counter, texts))
     frequency = Counter(t for c in counts for t in c)
     terms = {t: k for k, t in enumerate(frequency)}
     idf = {t: np.log1p((len(entries) - n + 0.5) / (n + 0.5)) for t, n in frequency.items()}
@@ -81,7 +90,10 @@ def build_index(items: Iterable[Item]) -> ItemIndex:
     for entry, count in enumerate(counts):
         norm = K1 * (1 - B + B * count.total() / mean)
         scores = {t: idf[t] * n * (K1 + 1) / (n + norm) for t, n in count.items()}
-        own = sum(scores.values())
+        # Scale the scores so that no stretch of OVERLAP of the words stays below RETRIEVED.
+        words, size = texts[entry], max(1, int(OVERLAP * len(texts[entry])))
+        weakest = min(sum(scores[t] for t in set(words[a : a + size])) for a in range(len(words) - size + 1))
+        own = min(sum(scores.values()), weakest / RETRIEVED)
         for t, score in scores.items():
             postings[terms[t]].append((entry, score / own))
     maxima = []
@@ -129,6 +141,11 @@ def retrieve(index: ItemIndex, query: list[int], least: float = RETRIEVED) -> li
     return found
 
 
+def shortest_copy(n_words: int) -> int:
+    """How many words in a row of an item of `n_words` words, without a separate answer, are enough to find it."""
+    return min(n_words, math.ceil(OVERLAP * max(1, n_words - SEQUENCE_WORDS + 1)) + SEQUENCE_WORDS - 1)
+
+
 def _overlap(part: list[str], there: list[str]) -> float:
     """The share of the part's word sequences that `there` holds; 1 for an empty part."""
     if not part:
@@ -169,15 +186,30 @@ def item_matches(text: Column | str, index: ItemIndex) -> Column:
     return match(text)
 
 
-def index_of(items: DataFrame) -> ItemIndex:
-    """The index of a table (item_id, question, answer).
+def indexes_of(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of a table (item_id, question, answer), INDEXED items in each; one with no items for an empty table.
 
-    Test sets are small beside the corpus and don't grow with it: the whole
-    set is read by the driver and sent to every executor. Repeated items and
-    items without an id are indexed once and not at all.
+    The driver reads the table piece by piece and holds one index at a time.
+    Repeated items and items without an id are indexed once and not at all.
     """
-    rows = items.select("item_id", "question", "answer").where("item_id IS NOT NULL").distinct().collect()
-    return build_index(Item(r["item_id"], words_of(r["question"]), words_of(r["answer"])) for r in sorted(rows, key=str))
+    rows = items.select("item_id", "question", "answer").where("item_id IS NOT NULL").distinct().orderBy("item_id", "question", "answer")
+    parsed = (Item(r["item_id"], words_of(r["question"]), words_of(r["answer"])) for r in rows.toLocalIterator())
+    yield build_index(islice(parsed, INDEXED))
+    while some := list(islice(parsed, INDEXED)):
+        yield build_index(some)
+
+
+def index_of(items: DataFrame) -> ItemIndex:
+    """The index of a table (item_id, question, answer) of at most INDEXED items."""
+    index, *more = indexes_of(items)
+    if more:
+        raise ValueError(f"more than {INDEXED} items")
+    return index
+
+
+def as_questions(benchmark: DataFrame) -> DataFrame:
+    """Items of one text (item_id, text) as questions without a separate answer."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def in_halves(benchmark: DataFrame) -> DataFrame:
@@ -191,9 +223,19 @@ def in_halves(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def item_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every document (doc_id, text) that holds an item (item_id, question, answer): a row for each item it holds.
+
+    Columns: doc_id, item_id, score, question_overlap, answer_overlap. Texts
+    that are null hold nothing; repeated documents give repeated rows.
+    """
+    found = None
+    for index in indexes_of(items):
+        matched = docs.select(F.col("doc_id").cast("long"), F.explode(item_matches("text", index)).alias("match")).select("doc_id", "match.*")
+        found = matched if found is None else found.unionByName(matched)
+    return found
+
+
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, a row for each item it holds."""
-    index = index_of(in_halves(read_table(spark, tables_dir, "benchmark")))
-    docs = read_table(spark, tables_dir, "documents")
-    found = docs.select(F.col("doc_id").cast("long"), F.explode(item_matches("text", index)).alias("match"))
-    return found.select("doc_id", "match.*")
+    return item_leaks(read_table(spark, tables_dir, "documents"), as_questions(read_table(spark, tables_dir, "benchmark")))

@@ -5,8 +5,8 @@ seen. A chunk is a stretch of text that no token crosses:
 
 * WORDS, for tokenizers that drop white space: what stands between spaces or
   line ends;
-* SPACED, for byte-level tokenizers that keep white space: a run of other
-  characters with one leading space, or a run of white space.
+* SPACED, for byte-level tokenizers that keep white space: a word with one
+  leading space, the punctuation behind it, or a run of white space.
 
 The ids equal those of encoding each text in one call.
 """
@@ -18,6 +18,7 @@ import re
 import string
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -26,16 +27,20 @@ SPACED = "spaced"
 
 # White space as the tokenizers' patterns know it (Unicode White_Space).
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Plain letters, and the punctuation that may follow them up to the next space, are tokenized apart.
+_LETTERS, _STOPS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+_WORD = rf" ?[{_LETTERS}]+(?![^ \n{_STOPS}])|[{_STOPS}]+(?![^ \n])"
+_SPACED = re.compile(f"{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Between two characters that aren't white space, a single space starts a chunk.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 # ASCII punctuation but the apostrophe, which may belong to the letters behind it.
 _PUNCTUATION = "".join(c for c in string.punctuation if c != "'")
 
-# Characters handled at a time, and chunks remembered by a worker: both bound its memory.
+# Characters handled at a time, and chunks remembered by a worker, of up to LONG characters: they bound its memory.
 SLICE = 1 << 18
 REMEMBERED = 500_000
+LONG = 64
 
 
 class ChunkEncoder:
@@ -46,10 +51,12 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._normalizer = self._tokenizer.normalizer
         self._words = chunks == WORDS
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("(" + "|".join(added) + ")") if added else None
         self._known: dict[str, bytes] = {}
+        self._passing: list[str] = []
 
     def _slices(self, text: str) -> Iterator[str]:
         """`text` cut where chunks end: around added tokens, and into stretches of about SLICE characters."""
@@ -68,24 +75,36 @@ class ChunkEncoder:
             yield part.replace("\n", " ").split(" ") if self._words else _SPACED.findall(part)
 
     def learn(self, chunks: Iterable[str]) -> dict[str, bytes]:
-        """The memory of chunk ids, as little-endian 32-bit integers, holding all of `chunks`."""
+        """The memory of chunk ids, as little-endian 32-bit integers, holding all of `chunks` until the next call."""
         known = self._known
-        new = set(chunks).difference(known)
-        if not new:
-            return known
+        for c in self._passing:
+            known.pop(c, None)
+        chunks = set(chunks)
+        new = chunks.difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = set(chunks)
-        # A word and the punctuation behind it are tokenized apart, so most new chunks are a word seen before.
-        space = "" if self._words else " "
-        parts = {c: (stem, c[len(stem) :]) for c in new if (stem := c.rstrip(_PUNCTUATION)).startswith(space) and stem[len(space) :].isalpha()}
-        stems = [s for s in {s for s, _ in parts.values()} if s not in known]
-        known.update(self._encode_words(stems))
-        rest = {c for c in new if c not in parts} | {tail for _, tail in parts.values()}
-        known.update(self._encode_each([c for c in rest if c not in known]))
+            new = chunks
+        self._passing = [c for c in new if len(c) > LONG]
+        if self._words:
+            # A word and the punctuation behind it are tokenized apart, so most new chunks are a word seen before.
+            parts = {c: (stem, c[len(stem) :]) for c in new if self._is_word(stem := c.rstrip(_PUNCTUATION))}
+            words = [s for s in {s for s, _ in parts.values()} if s not in known]
+            rest = [c for c in {c for c in new if c not in parts} | {tail for _, tail in parts.values()} if c not in known]
+            self._passing += [s for s in words if len(s) > LONG]
+        else:
+            parts, words = {}, [c for c in new if c[0] == " " and self._is_word(c[1:])]
+            rest = new.difference(words)
+        known.update(self._encode_words(words))
+        known.update(self._encode_each(list(rest)))
         known.update([(c, known[stem] + known[tail]) for c, (stem, tail) in parts.items() if tail])
         return known
 
+    def _is_word(self, chunk: str) -> bool:
+        """Whether a chunk is letters alone, also once normalised: some letters become a letter and a mark."""
+        if not chunk.isalpha():
+            return False
+        return chunk.isascii() or self._normalizer is None or self._normalizer.normalize_str(chunk).isalpha()
+
     def _encode_each(self, chunks: list[str]) -> list[tuple[str, bytes]]:
         encoded = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [(c, array("I", e.ids).tobytes()) for c, e in zip(chunks, encoded)]
@@ -110,6 +129,25 @@ class ChunkEncoder:
             out.append(b"".join(map(known.__getitem__, chunks)))
         return b"".join(out)
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn. Texts are taken together until they hold SLICE characters."""
+        group: list[list[str]] = []
+        size = 0
+        for text in texts:
+            if size + len(text or "") > SLICE:
+                yield from self._joined(group)
+                group, size = [], 0
+            if len(text or "") > SLICE:
+                yield self.encode(text)
+            else:
+                group.append(list(chain.from_iterable(self.chunks(text or ""))))
+                size += len(text or "")
+        yield from self._joined(group)
+
+    def _joined(self, group: list[list[str]]) -> list[bytes]:
+        known = self.learn(chain.from_iterable(group))
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in group]
+
 
 _encoders: dict[tuple[int, str], ChunkEncoder] = {}
 

@@ -54,9 +54,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int
 
         for batch in batches:
             doc_ids, ids, size = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            encoded = ids_of.encode_all(t.as_py() for t in batch.column("text"))
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)
-                ids.append(ids_of.encode(text.as_py()) + end)
+                ids.append(own + end)
                 size += len(ids[-1])
                 if size > BATCH_BYTES:
                     yield batch_of(doc_ids, ids)

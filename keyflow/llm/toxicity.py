@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import held_out, read_table
-from keyflow.llm.training import sample_by_label
+from keyflow.llm.training import middles, pick_by_label
 
 SIZES = (4, 6)  # characters of an n-gram
 FEATURES = 1 << 20
@@ -114,10 +114,14 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def learned_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model fitted to a bounded sample of the labelled documents outside the held-out fold."""
+    """A model fitted to a bounded sample of the labelled documents outside the held-out fold.
+
+    The sample is drawn from the labels, so only its ids, about SAMPLE_TEXTS
+    for either class, meet the texts.
+    """
     marked = labels.select("doc_id", "toxic").where(~held_out("doc_id"))
-    texts = docs.select("doc_id", "text").join(marked, "doc_id")
-    sample = sample_by_label(texts, "toxic", SAMPLE_TEXTS, SAMPLE_CHARS)
+    picked = pick_by_label(marked, "toxic", SAMPLE_TEXTS)
+    sample = middles(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "toxic", SAMPLE_CHARS)
     return train_model(list(sample["text"]), list(sample["label"]))
 
 

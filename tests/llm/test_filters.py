@@ -116,3 +116,25 @@ def test_leaked_items(index, spark):
     docs = spark.createDataFrame([*clean, *leaks, *half, (300, None), (301, "")], "doc_id long, text string")
     rows = docs.select("doc_id", contamination.item_matches("text", index).alias("m")).collect()
     assert {(r["doc_id"], m["item_id"]) for r in rows for m in r["m"]} == {(100 + i, i) for i, _, _ in items}
+
+
+def test_partial_copies_of_items_without_an_answer(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "INDEXED", 8)  # several indexes
+    rng = random.Random(7)
+    items = [(i, invented(rng, "xb", n)) for i, n in enumerate([5, 12, 30, 59, 64, 65, 130, 200] * 3)]
+    docs, expected = [], set()
+    for i, text in items:
+        words = text.split()
+        size = contamination.shortest_copy(len(words))
+        assert size <= 0.6 * len(words) + 2
+        for k, at in enumerate([0, (len(words) - size) // 2, len(words) - size]):
+            docs.append((10 * i + k, f"{invented(rng, 'xa', 90)} {' '.join(words[at : at + size])} {invented(rng, 'xa', 90)}", 1.0))
+            expected.add((10 * i + k, i))
+        docs.append((10 * i + 5, " ".join(words[: len(words) // 3]) + invented(rng, "xa", 90), 1.0))
+    docs += [(900, None, 1.0), (901, "", None)]
+    docs = spark.createDataFrame(docs, "doc_id int, text string, score double")
+    benchmark = spark.createDataFrame([(*i, 0) for i in items + items[:2]] + [(None, "a b c", 0), (800, None, 0)], "item_id long, text string, doc_id int")
+    found = contamination.item_leaks(docs, contamination.as_questions(benchmark))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+    assert contamination.item_leaks(docs, contamination.as_questions(benchmark).limit(0)).count() == 0
+    assert contamination.item_leaks(docs.limit(0), contamination.as_questions(benchmark)).count() == 0
