@@ -21,21 +21,14 @@ def record_ids(*topics: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
-def _readers(ids: DataFrame, commits: DataFrame) -> DataFrame:
-    """Record ids joined to every group that reads their topic and its position.
+def pending(ids: DataFrame, commits: DataFrame) -> DataFrame:
+    """(group_id, topic, partition, offset) of every record a group has yet to read.
 
     The group list and the positions come from the commit table, which holds
     a few rows per group and partition and does not grow with the topics.
     """
-    groups = group_topics(commits)
-    positions = current_positions(commits)
-    with_groups = ids.join(F.broadcast(groups), "topic")
-    return with_groups.join(F.broadcast(positions), ["group_id", "topic", "partition"], "left")
-
-
-def pending(ids: DataFrame, commits: DataFrame) -> DataFrame:
-    """(group_id, topic, partition, offset) of every record a group has yet to read."""
-    joined = _readers(ids, commits)
+    with_groups = ids.join(F.broadcast(group_topics(commits)), "topic")
+    joined = with_groups.join(F.broadcast(current_positions(commits)), ["group_id", "topic", "partition"], "left")
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(
         "group_id", "topic", "partition", "offset"
     )
@@ -43,12 +36,29 @@ def pending(ids: DataFrame, commits: DataFrame) -> DataFrame:
 
 def lag(ids: DataFrame, commits: DataFrame) -> DataFrame:
     """(group_id, topic, partition, position, end_offset, lag) per read partition with records."""
-    joined = _readers(ids, commits)
-    unread = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
-    return joined.groupBy("group_id", "topic", "partition").agg(
+    return progress(ids, group_topics(commits), current_positions(commits))
+
+
+def progress(ids: DataFrame, groups: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far each group is behind: as `lag`, from (group_id, topic) and (group_id, topic, partition, position).
+
+    Records are counted between neighbouring positions of a partition first.
+    Groups then add up those counts, so records aren't multiplied by groups.
+    """
+    where = ["topic", "partition"]
+    saved = positions.where("position IS NOT NULL").groupBy(*where).agg(F.collect_set("position").alias("saved"))
+    reached = F.array_max(F.filter("saved", lambda p: p <= F.col("offset")))
+    stretches = (
+        ids.join(F.broadcast(saved), where, "left")
+        .groupBy(*where, reached.alias("reached"))
+        .agg(F.count("*").alias("records"), F.max("offset").alias("last"))
+    )
+    readers = stretches.join(F.broadcast(groups), "topic").join(F.broadcast(positions), ["group_id", *where], "left")
+    unread = F.col("position").isNull() | (F.col("reached") >= F.col("position"))
+    return readers.groupBy("group_id", *where).agg(
         F.max("position").alias("position"),
-        (F.max("offset") + 1).alias("end_offset"),
-        F.count(F.when(unread, F.lit(1))).alias("lag"),
+        (F.max("last") + 1).alias("end_offset"),
+        F.coalesce(F.sum(F.when(unread, F.col("records"))), F.lit(0)).alias("lag"),
     )
 
 

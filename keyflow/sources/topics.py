@@ -65,6 +65,16 @@ COMMITTED_OFFSETS = T.StructType(
     ]
 )
 
+LANDING_BATCHES = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
 # Landed tables and their schemas.
 SCHEMAS = {
     "line_records": TEXT_RECORDS,
@@ -74,6 +84,7 @@ SCHEMAS = {
     "student_roster": STUDENT_ROSTER,
     "displacement_steps": DISPLACEMENT_STEPS,
     "committed_offsets": COMMITTED_OFFSETS,
+    "landing_batches": LANDING_BATCHES,
 }
 
 # The four topic landings.
