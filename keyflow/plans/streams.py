@@ -114,3 +114,10 @@ def latest_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_table_stream(spark, tables_dir, "student_messages")
     with stream_partitions(spark):
         return J.latest_entities(stream, config.run_folder(spark, "latest_students"))
+
+
+def location_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which user was in which city from when to when, kept as a table that late records amend."""
+    stream = read_table_stream(spark, tables_dir, "location_updates")
+    with stream_partitions(spark):
+        return J.location_periods(stream, config.run_folder(spark, "location_periods"))

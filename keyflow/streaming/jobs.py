@@ -9,7 +9,7 @@ again on the same folder continues from where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -19,9 +19,11 @@ from keyflow.functions.render import kv_line
 from keyflow.operators import text as T
 from keyflow.operators import tracking as TR
 from keyflow.operators.joins import as_of_join
+from keyflow.operators.periods import latest_of_instant, stays
 from keyflow.operators.windows import tumbling_counts, with_stream_time
 from keyflow.sources.topics import RECORD_ID
 from keyflow.streaming import state as ST
+from keyflow.streaming.parted import PartedTable
 from keyflow.streaming.runner import (
     BATCH_ID,
     latest_updates,
@@ -30,7 +32,7 @@ from keyflow.streaming.runner import (
     write_batch,
     write_batch_lines,
 )
-from keyflow.streaming.upsert import current_version, live_rows, read_version, upsert_batch, upsert_latest
+from keyflow.streaming.upsert import current_version, read_version, upsert_batch, upsert_latest
 
 
 def copy_records(stream: DataFrame, folder: str) -> DataFrame:
@@ -275,46 +277,69 @@ def location_history(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def changelog_table(stream: DataFrame, folder: str, key: str = "key", value: str = "value") -> DataFrame:
-    """A changelog read as a table, kept by upserts: (key, value) of every live key.
+    """A changelog read as a table, kept by merging: (key, value) of every live key.
 
-    Each micro-batch upserts its latest record per key (by offset) into a
-    table version; a tombstone deletes its key. Null keys are skipped.
+    Each micro-batch merges its latest record per key (by offset) into the
+    parts of the table that it touches. A tombstone stays with its offset, so
+    an older record landing later can't bring a deleted key back. Null keys
+    are skipped.
+    """
+    table = PartedTable(stream.sparkSession, f"{folder}/table", f"{key} string, offset long, {value} string", key)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table.keep_latest(df, [key], ["offset"])
+
+    run_available(stream.select(key, "offset", value), f"{folder}/checkpoint", "changelog_table", batch=batch)
+    return table.read().where(F.col(value).isNotNull()).select(key, value)
+
+
+def location_periods(stream: DataFrame, folder: str) -> DataFrame:
+    """The history of users' cities as a table of stays: (user, city, valid_from, valid_to).
+
+    Records apply at their own time, in whatever order they land: a late one
+    splits, shortens or joins earlier stays. Both the records and the stays
+    lie in parts by user, and a micro-batch rewrites only the parts of its users.
     """
     spark = stream.sparkSession
-    keyed = stream.where(F.col(key).isNotNull()).select(key, "offset", value)
+    applied = PartedTable(spark, f"{folder}/applied", "key string, timestamp timestamp, offset long, value string", "key")
+    periods = PartedTable(spark, f"{folder}/periods", "user string, city string, valid_from timestamp, valid_to timestamp", "user")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_latest(df.sparkSession, f"{folder}/table", df, [key], ["offset"], [value], batch_id)
+        parts = applied.keep_latest(latest_of_instant(df), ["key", "timestamp"], ["offset"])
+        if parts:
+            periods.replace(stays(applied.read(parts)), parts)
 
-    run_available(keyed, f"{folder}/checkpoint", "changelog_table", batch=batch)
-    version = current_version(spark, f"{folder}/table")
-    if version < 0:
-        return spark.createDataFrame([], f"{key} string, {value} string")
-    return live_rows(read_version(spark, f"{folder}/table", version), [value]).select(key, value)
+    run_available(stream.select("key", "timestamp", "offset", "value"), f"{folder}/checkpoint", "location_periods", batch=batch)
+    return periods.read()
+
+
+STUDENTS = "id string, timestamp timestamp, partition int, offset long, name string, age int, course string, latitude double, longitude double"
+
+
+def _students(spark: SparkSession, folder: str) -> PartedTable:
+    """The state table of students in a job folder."""
+    return PartedTable(spark, f"{folder}/students", STUDENTS, "id")
+
+
+def tracked_students(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest entity per id, with its position, as the last micro-batch left it."""
+    return _students(spark, folder).read().select(*STUDENT_FIELDS, "partition", "offset")
 
 
 def latest_entities(stream: DataFrame, folder: str) -> DataFrame:
-    """The latest student entity per payload id, upserted into a state table each micro-batch.
+    """The latest student entity per payload id, merged into a state table each micro-batch.
 
     Null entities and bad payloads never delete a student; the order is
     (timestamp, partition, offset).
     """
     spark = stream.sparkSession
     ents = TR.entities(TR.decoded(TR.classify(stream)))
-    others = [c for c in STUDENT_FIELDS if c != "id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_latest(
-            df.sparkSession, f"{folder}/students", df, ["id"], ["timestamp", "partition", "offset"], others, batch_id
-        )
+        _students(df.sparkSession, folder).keep_latest(df, ["id"], TR.ENTITY_ORDER)
 
-    run_available(ents.select("id", "timestamp", "partition", "offset", *others), f"{folder}/checkpoint",
-                  "latest_students", batch=batch)
-    version = current_version(spark, f"{folder}/students")
-    if version < 0:  # no entity so far
-        return spark.createDataFrame([], ents.select(*STUDENT_FIELDS, "partition", "offset").schema)
-    table = read_version(spark, f"{folder}/students", version)
-    return table.select(*STUDENT_FIELDS, "partition", "offset")
+    run_available(ents.select(*TR.ENTITY_ORDER, *STUDENT_FIELDS), f"{folder}/checkpoint", "latest_students", batch=batch)
+    return tracked_students(spark, folder)
 
 
 def quarantine_payloads(stream: DataFrame, folder: str) -> DataFrame:
@@ -349,14 +374,13 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
     """Movements of every student and its latest state, under one checkpoint.
 
     Each batch writes its records once, parsed, with bad payloads told apart,
-    and upserts the changed students into a state table version. Movements are
+    and merges the changed students into a state table. Movements are
     computed for the batch's entities and the earlier ones beside them, so an
     entity that lands late gets its movement and corrects its successor's.
     Returns the latest movement of every record, with its report line.
     """
     spark = stream.sparkSession
     parsed = TR.sorted_out(TR.classify(stream.dropDuplicates(RECORD_ID)))
-    others = [c for c in STUDENT_FIELDS if c != "id"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{folder}/records", batch_id)
@@ -368,17 +392,12 @@ def track_students(stream: DataFrame, folder: str) -> DataFrame:
         position = ["id", *TR.ENTITY_ORDER, "latitude", "longitude"]
         touched = _with_neighbours(new.select(*position), good.where(F.col(BATCH_ID) < batch_id).select(*position))
         write_batch(TR.movement_lines(TR.movements(touched)), f"{folder}/moves", batch_id)
-        upsert_latest(df.sparkSession, f"{folder}/students", new, ["id"], TR.ENTITY_ORDER, others, batch_id)
+        _students(df.sparkSession, folder).keep_latest(new, ["id"], TR.ENTITY_ORDER)
 
     run_available(parsed, f"{folder}/checkpoint", "track_students", batch=batch)
     return latest_updates(read_batches(spark, f"{folder}/moves"), ["partition", "offset"], ["id", "distance", "line"])
 
 
-def tracked_students(spark, folder: str) -> DataFrame:
-    """The state table of track_students: the latest entity per id, as of its last batch."""
-    return read_version(spark, f"{folder}/students", current_version(spark, f"{folder}/students"))
-
-
 def latest_students_listing(stream: DataFrame, folder: str) -> DataFrame:
     """After every poll, the full current state of all students: (batch_id, id, fields, partition, offset).
 
@@ -505,6 +524,7 @@ __all__ = [
     "quarantine_payloads",
     "changelog_table",
     "latest_entities",
+    "location_periods",
     "track_students",
     "latest_students_listing",
     "enrich_stream",
