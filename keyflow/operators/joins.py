@@ -79,3 +79,22 @@ def as_of_join(
         "_event.*", F.col("_value.v").alias("table_value")
     )
 
+
+def reconciled(listed: DataFrame, seen: DataFrame, fields: list[str], key: str = "id") -> DataFrame:
+    """(key, status, differences): two tables with one row per key, side by side.
+
+    A key is `silent` if only listed, `unknown` if only seen, and else `same`
+    or `differs`, with the names of the differing fields in the given order.
+    """
+    side = lambda df, name: df.select(key, F.struct(*fields).alias(name))
+    both = side(listed, "listed").join(side(seen, "seen"), key, "full")
+    differing = [F.when(~F.col(f"listed.{f}").eqNullSafe(F.col(f"seen.{f}")), F.lit(f)) for f in fields]
+    known = F.col("listed").isNotNull() & F.col("seen").isNotNull()
+    differences = F.when(known, F.array_compact(F.array(*differing))).otherwise(F.array().cast("array<string>"))
+    status = (
+        F.when(F.col("seen").isNull(), "silent")
+        .when(F.col("listed").isNull(), "unknown")
+        .when(F.size("differences") > 0, "differs")
+        .otherwise("same")
+    )
+    return both.withColumn("differences", differences).select(key, status.alias("status"), "differences")

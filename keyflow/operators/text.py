@@ -74,6 +74,28 @@ def route_tokens(records: DataFrame, branches: Sequence[tuple[str, str]], prefix
     )
 
 
+def outgoing(
+    records: DataFrame,
+    copies: str,
+    splits: str,
+    filtered: tuple[str, Sequence[str]],
+    branches: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """(topic, partition, offset, pos, key, value): everything that goes out for each record, split once.
+
+    The record itself goes to topic `copies` and each of its tokens to
+    `splits`; also to the `filtered` topic if it contains one of that topic's
+    substrings, and to the first of the `branches` (topic, substring) it contains.
+    """
+    token = F.col("token")
+    name, substrings = filtered
+    branch = F.coalesce(*[F.when(token.contains(s), F.lit(topic)) for topic, s in branches])
+    topics = F.array_compact(F.array(F.lit(splits), F.when(containing(token, substrings), F.lit(name)), branch))
+    position = ["partition", "offset"]
+    whole = records.select(F.lit(copies).alias("topic"), *position, F.lit(0).alias("pos"), "key", "value")
+    return whole.unionByName(tokens(records).select(F.explode(topics).alias("topic"), *position, "pos", "key", token.alias("value")))
+
+
 def count_words(words: DataFrame, word: str = "word") -> DataFrame:
     """(word, count): all-time count of each word; partial aggregation absorbs hot words."""
     return words.groupBy(word).agg(F.count(F.lit(1)).alias("count"))

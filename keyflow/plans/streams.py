@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow import config
+from keyflow.operators.text import outgoing
 from keyflow.plans.text import FILTER_SUBSTRINGS, ROUTE_BRANCHES
 from keyflow.sources.topics import read_table, read_table_stream
 from keyflow.streaming import jobs as J
@@ -121,3 +122,16 @@ def location_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_table_stream(spark, tables_dir, "location_updates")
     with stream_partitions(spark):
         return J.location_periods(stream, config.run_folder(spark, "location_periods"))
+
+
+def _outgoing(records: DataFrame) -> DataFrame:
+    branches = [(f"{label.lower()}-topic", substring) for label, substring in ROUTE_BRANCHES]
+    filtered = ("streams-linesplitfilter-output", FILTER_SUBSTRINGS)
+    return outgoing(records, "streams-pipe-output", "streams-linesplit-output", filtered, branches)
+
+
+def feed_output_topics(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+    """One read of the text stream feeds the output topics of all text jobs: live ones if `servers` is given."""
+    counted = {"word": "streams-wordcount-output", "initial": "streams-totalwordcount-output"}
+    with stream_partitions(spark):
+        return J.feed_topics(_lines(spark, tables_dir), config.run_folder(spark, "feed_output_topics"), _outgoing, counted, servers)

@@ -234,3 +234,11 @@ APPROX_DISTINCT_WORDS_PER_WINDOW_SQL = (
     f"WITH {S.WORDS} SELECT to_timestamp((epoch_ms(\"timestamp\") // 5000) * 5) AS window_start, "
     "CAST(count(DISTINCT word) AS DOUBLE) AS words_estimate FROM words GROUP BY 1"
 )
+
+
+FEED_OUTPUT_TOPICS_SQL = (
+    f"WITH {S.TOKENS} SELECT 'streams-pipe-output' AS topic, \"partition\", \"offset\", 0::INT AS pos, key, value FROM rec "
+    'UNION ALL SELECT t.topic, "partition", "offset", pos::INT, key, token FROM toks, (VALUES '
+    "('streams-linesplit-output', ''), ('streams-linesplitfilter-output', 'estruturas|dados'), ('kafka-topic', 'kafka'), ('ed-topic', 'ED')"
+    ") t(topic, pattern) WHERE regexp_matches(token, t.pattern) AND NOT (t.topic = 'ed-topic' AND contains(token, 'kafka'))"
+)

@@ -61,3 +61,18 @@ def kafka_sink_frame(records: DataFrame, topic_column: str | None = None) -> Dat
     if topic_column:
         cols.append(F.col(topic_column).alias("topic"))
     return records.select(*cols)
+
+
+def send(records: DataFrame, bootstrap_servers: str, origin: list[str]) -> None:
+    """Send records (topic, key, value) to the live topics that they name.
+
+    A live topic keeps what a failed attempt has sent, so each record carries
+    the columns `origin` as headers; readers tell repeated ones by them.
+    """
+    live_records(records, origin).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("includeHeaders", True).save()
+
+
+def live_records(records: DataFrame, origin: list[str]) -> DataFrame:
+    """Records as Spark's Kafka sink takes them, with the columns `origin` as headers."""
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in origin])
+    return records.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), headers.alias("headers"))

@@ -21,6 +21,7 @@ from keyflow.operators import tracking as TR
 from keyflow.operators.joins import as_of_join
 from keyflow.operators.periods import latest_of_instant, stays
 from keyflow.operators.windows import tumbling_counts, with_stream_time
+from keyflow.sources.kafka import send
 from keyflow.sources.topics import RECORD_ID
 from keyflow.streaming import state as ST
 from keyflow.streaming.parted import PartedTable
@@ -80,7 +81,8 @@ def filter_tokens(stream: DataFrame, folder: str, substrings: list[str]) -> Data
     return _token_job(
         stream,
         folder,
-        "filter_tokens",
+        "feed_topics",
+    "filter_tokens",
         lambda s: T.filter_tokens(s, substrings),
         kv_line(F.col("key"), F.col("token")),
     )
@@ -102,6 +104,49 @@ def route_tokens(stream: DataFrame, folder: str, branches: list[tuple[str, str]]
     )
 
 
+TOPIC_POSITION = ["partition", "offset", "pos"]
+
+
+def feed_topics(stream: DataFrame, folder: str, outgoing, counted: dict[str, str], servers: str | None = None) -> DataFrame:
+    """Feed many topics from one read of the stream; returns the rows that went out.
+
+    `outgoing` turns records into rows (topic, partition, offset, pos, key,
+    value). `counted` names the topics for the running counts of words
+    ("word") and of their first characters ("initial"), sent as 8-byte values
+    whenever they change. Rows go to live topics if `servers` names a broker,
+    and always to one folder per topic, where a repeated micro-batch replaces
+    its own rows.
+    """
+    spark = stream.sparkSession
+
+    def write(df: DataFrame, path: str, batch_id: int, origin: list[str]) -> None:
+        writer = df.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("topic", BATCH_ID).parquet(path)
+        if servers:
+            mine = df.sparkSession.read.schema(df.schema.add(BATCH_ID, "int")).parquet(path).where(F.col(BATCH_ID) == batch_id)
+            send(mine, servers, [*origin, BATCH_ID])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        session = df.sparkSession
+        write(outgoing(df), f"{folder}/topics", batch_id, TOPIC_POSITION)
+        words = T.lower_tokens(df)
+        for key, counts in (("word", T.count_words(words)), ("initial", T.count_initials(words))):
+            table = f"{folder}/{key}_counts"
+            if batch_id > 0:
+                before = read_version(session, table, batch_id - 1).withColumnRenamed("count", "before")
+                total = (F.col("count") + F.coalesce("before", F.lit(0))).alias("count")
+                counts = counts.join(before, key, "left").select(key, total)
+            upsert_batch(session, table, counts, [key], batch_id)
+            changed = read_version(session, table, batch_id).join(counts.select(key), key, "left_semi")
+            updates = changed.select(F.lit(counted[key]).alias("topic"), F.col(key).alias("key"), encode_long(F.col("count")).alias("value"))
+            write(updates, f"{folder}/count_topics", batch_id, [])
+        df.unpersist()
+
+    run_available(stream.dropDuplicates(RECORD_ID), f"{folder}/checkpoint", "feed_topics", batch=batch)
+    return spark.read.parquet(f"{folder}/topics").select("topic", *TOPIC_POSITION, "key", "value")
+
+
 def _count_job(stream: DataFrame, folder: str, name: str, grouped: DataFrame, key: str) -> DataFrame:
     """Publish count updates of a streaming aggregate as (string, 8-byte count) records."""
     spark = stream.sparkSession
