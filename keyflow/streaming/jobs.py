@@ -9,18 +9,19 @@ again on the same folder continues from where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow import config
 from keyflow.functions.codec import STUDENT_FIELDS, decode_long, encode_long
 from keyflow.functions.render import kv_line
+from keyflow.functions.text import has_tokens, lowered
 from keyflow.operators import text as T
 from keyflow.operators import tracking as TR
 from keyflow.operators.joins import as_of_join
 from keyflow.operators.periods import latest_of_instant, stays
-from keyflow.operators.windows import tumbling_counts, with_stream_time
+from keyflow.operators.windows import tumbling_counts
 from keyflow.sources.kafka import send
 from keyflow.sources.topics import RECORD_ID
 from keyflow.streaming import state as ST
@@ -191,43 +192,67 @@ def count_updates(stream: DataFrame, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/updates").select(BATCH_ID, "word", "count")
 
 
+COUNTS = "window_start timestamp, window_end timestamp, word string, count long, hour long, batch_id int"
+REACHED = "topic string, partition int, window_start timestamp, first long, batch_id int"
+
+
+def _on_time(df: DataFrame, folder: str, batch_id: int, width: str) -> DataFrame:
+    """Records of a micro-batch whose window no record with a lower offset has closed, whenever that one landed.
+
+    A window is closed by any record of its topic partition from the window's
+    end on. So it is enough to keep the lowest offset of each partition and
+    window, and to take the least of those from the window's end on.
+    """
+    partition = ["topic", "partition"]
+    window = F.window("timestamp", width)
+    bearing = df.where(has_tokens(lowered(F.col("value")))).select("*", window.start.alias("window_start"), window.end.alias("window_end"))
+    write_batch(bearing.groupBy(*partition, "window_start").agg(F.min("offset").alias("first")), f"{folder}/reached", batch_id)
+    asked = bearing.select(*partition, F.col("window_end").alias("window_start")).distinct()
+    earliest = asked.agg(F.min("window_start")).first()[0]
+    reached = df.sparkSession.read.schema(REACHED).parquet(f"{folder}/reached")
+    reached = reached.where((F.col(BATCH_ID) <= batch_id) & (F.col("window_start") >= F.lit(earliest)))
+    both = reached.select(*partition, "window_start", "first").unionByName(asked.withColumn("first", F.lit(None).cast("long")))
+    from_here_on = Window.partitionBy(*partition).orderBy(F.col("window_start").desc())  # equal windows included
+    closed = both.groupBy(*partition, "window_start").agg(F.min("first").alias("first"))
+    closed = closed.select(*partition, F.col("window_start").alias("window_end"), F.min("first").over(from_here_on).alias("closed_at"))
+    timed = bearing.join(closed, [*partition, "window_end"])
+    return timed.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("offset"))).select(df.columns)
+
+
 def windowed_word_count(stream: DataFrame, folder: str, width: str = config.WINDOW) -> DataFrame:
     """Words per tumbling window, late records dropped exactly before counting.
 
-    Stream time is the largest record time seen in a topic partition, so a
-    record is dropped as soon as another record of its partition has closed
-    its window, not one micro-batch later as a watermark would. Inside a
-    micro-batch it is a running maximum over offset buckets, which spreads a
-    large partition over many tasks; a table carries one row per partition to
-    the next micro-batch.
+    Stream time is the largest record time seen in a topic partition at lower
+    offsets, so a record is dropped as soon as another record of its partition
+    has closed its window, not one micro-batch later as a watermark would.
+    Records may land out of offset order; one that lands behind higher offsets
+    is judged by its own place, but takes back nothing counted before.
+
+    Counts lie in folders by hour of their windows, and a micro-batch adds up
+    the hours that it touches.
     """
     spark = stream.sparkSession
-    partition, window = ["topic", "partition"], ["window_start", "window_end", "word"]
+    window = ["window_start", "window_end", "word"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         session = df.sparkSession
-        timed = with_stream_time(df, width=width)
-        on_time = timed.where(~F.col("is_late"))
-        if batch_id > 0:
-            before = read_version(session, f"{folder}/stream_time", batch_id - 1)
-            before = before.select(*partition, F.col("timestamp").alias("before"))
-            on_time = on_time.join(F.broadcast(before), partition, "left").where(
-                F.col("before").isNull() | (F.col("window_end") > F.col("before"))
-            )
-        counts = tumbling_counts(T.lower_tokens(on_time), width)
-        write_batch(counts, f"{folder}/counts", batch_id)
-        upsert_latest(session, f"{folder}/stream_time", timed, partition, ["timestamp"], [], batch_id)
-
-        so_far = read_batches(session, f"{folder}/counts").where(F.col(BATCH_ID) <= batch_id)
-        totals = so_far.groupBy(*window).agg(F.sum("count").alias("count"), F.max(BATCH_ID).alias("last"))
-        df = totals.where(F.col("last") == batch_id).drop("last").persist()
-        write_batch(df, f"{folder}/updates", batch_id)
+        counts = tumbling_counts(T.lower_tokens(_on_time(df, folder, batch_id, width)), width)
+        hour = F.floor(F.unix_seconds("window_start") / 3600).alias("hour")
+        counts.select("*", hour).write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/counts/{BATCH_ID}={batch_id}")
+        df.unpersist()
+
+        so_far = session.read.schema(COUNTS).parquet(f"{folder}/counts").where(F.col(BATCH_ID) <= batch_id)
+        hours = [r["hour"] for r in so_far.where(F.col(BATCH_ID) == batch_id).select("hour").distinct().collect()]
+        totals = so_far.where(F.col("hour").isin(hours)).groupBy(*window).agg(F.sum("count").alias("count"), F.max(BATCH_ID).alias("last"))
+        updates = totals.where(F.col("last") == batch_id).drop("last")
+        write_batch(updates, f"{folder}/updates", batch_id)
         line = F.concat(
             F.lit("["), F.col("window_start").cast("string"), F.lit(", "), F.col("window_end").cast("string"),
             F.lit(") "), F.col("word"), F.lit(":"), F.col("count").cast("string"),
         )
-        write_batch_lines(df, line, f"{folder}/printed", batch_id)
-        df.unpersist()
+        written = session.read.parquet(f"{folder}/updates/{BATCH_ID}={batch_id}")
+        write_batch_lines(written, line, f"{folder}/printed", batch_id)
 
     run_available(stream.dropDuplicates(RECORD_ID), f"{folder}/checkpoint", "windowed_word_count", batch=batch)
     updates = read_batches(spark, f"{folder}/updates")
@@ -463,26 +488,29 @@ def latest_students_listing(stream: DataFrame, folder: str) -> DataFrame:
 def enrich_stream(locations: DataFrame, temperatures: DataFrame, folder: str, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
     """Location events enriched with city temperatures on two live streams.
 
-    Both streams are tagged and unioned. An event takes the value current when
-    it is processed, as a stream-table join does: the last one at or before
-    its time in its micro-batch, or else the last of the earlier ones, which a
-    table carries with one row per city. Events are looked up by time bucket,
-    so those of a busy city spread over many tasks.
+    Both streams are tagged and unioned, and copies of a record count once
+    whenever they land. An event takes the value that is current when it is
+    processed: the last one at or before its time, of those that landed with
+    it and the newest of those before. A table carries that one from batch to
+    batch, a row per city; an event older than all of them takes it too.
+    Events are looked up by time bucket, so those of a busy city spread over
+    many tasks.
     """
     spark = locations.sparkSession
     columns = ["key", "value", "partition", "offset", "timestamp"]
-    events = locations.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*columns, F.lit(1).alias("side"))
-    changes = temperatures.where(F.col("key").isNotNull()).select(*columns, F.lit(0).alias("side"))
+    events = locations.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("topic", *columns, F.lit(1).alias("side"))
+    changes = temperatures.where(F.col("key").isNotNull()).select("topic", *columns, F.lit(0).alias("side"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        both = df.dropDuplicates(["side", *columns]).persist()
+        both = df.persist()
         landed = both.where("side = 0").select("key", "value", "offset", "timestamp")
         table = landed
         if batch_id > 0:
             earliest = F.lit("0001-01-01 00:00:00").cast("timestamp")
-            before = read_version(session, f"{folder}/temperatures", batch_id - 1)
-            table = landed.unionByName(before.select("key", "value", F.lit(-1).cast("long").alias("offset"), earliest.alias("timestamp")))
+            before = read_version(session, f"{folder}/temperatures", batch_id - 1).select("key", "value", "offset", "timestamp")
+            # At its own time it competes with what landed now; events older than all of that take it too.
+            table = landed.unionByName(before).unionByName(before.withColumn("timestamp", earliest))
         joined = as_of_join(both.where("side = 1").select(*columns), table, event_key="value", bucket_ms=bucket_ms).select(
             "partition",
             "offset",
@@ -492,13 +520,13 @@ def enrich_stream(locations: DataFrame, temperatures: DataFrame, folder: str, bu
             "timestamp",
         )
         write_batch(joined, f"{folder}/enriched", batch_id)
-        last = landed.groupBy("key").agg(F.max(F.struct("timestamp", "offset", "value")).alias("last"))
-        upsert_batch(session, f"{folder}/temperatures", last.select("key", "last.value"), ["key"], batch_id)
+        upsert_latest(session, f"{folder}/temperatures", landed, ["key"], ["timestamp", "offset"], ["value"], batch_id)
         written = session.read.parquet(f"{folder}/enriched/{BATCH_ID}={batch_id}")
         write_batch_lines(written, kv_line(F.col("user"), F.col("temperature")), f"{folder}/printed", batch_id)
         both.unpersist()
 
-    run_available(events.unionByName(changes), f"{folder}/checkpoint", "user_temperature_stream", batch=batch)
+    distinct = events.unionByName(changes).dropDuplicates(["side", *RECORD_ID])
+    run_available(distinct, f"{folder}/checkpoint", "user_temperature_stream", batch=batch)
     return read_batches(spark, f"{folder}/enriched")
 
 

@@ -159,3 +159,30 @@ def test_tracking_takes_late_entities_across_restarts(spark, sf001, scratch, duc
         duck_sf001,
         students.LATEST_STUDENTS_SQL,
     )
+
+
+def _landed(spark, scratch, name, *batches):
+    for k, rows in enumerate(batches):
+        landing(spark, rows).coalesce(1).write.parquet(f"{scratch}/{name}/{k}")
+    return read_topic_stream(spark, f"{scratch}/{name}/*", SCHEMAS[name], max_files_per_trigger=1)
+
+
+def test_lower_offsets_may_land_later(spark, scratch):
+    # Windows last 5 seconds. "b" at offset 9 closes the first one for what lies behind it, not for offsets 1 and 2.
+    lines = _landed(
+        spark, scratch, "line_records",
+        [("k", "a", 0, 0, 1), ("k", "b", 0, 9, 6)],
+        [("k", "a", 0, 1, 2), ("k", "c", 0, 2, 3), ("k", "a", 0, 0, 1), ("k", "late", 0, 10, 4)],
+        [("k", None, 0, 11, 99), ("k", "...", 0, 12, 99)],
+        [("k", "b", 0, 13, 7), ("k", "other", 1, 3, 1)],
+    )
+    counts = J.windowed_word_count(lines, scratch + "/job").collect()
+    assert sorted((r["word"], r["count"]) for r in counts) == [("a", 2), ("b", 2), ("c", 1), ("other", 1)]
+
+
+def test_copies_on_live_streams_change_nothing(spark, scratch):
+    old, event = ("x", "10", 0, 0, 5), ("u", "x", 0, 0, 30)
+    temperatures = _landed(spark, scratch, "temperature_updates", [old, ("x", "11", 0, 2, 20)], [old], [("x", "9", 0, 1, 4)])
+    moves = _landed(spark, scratch, "location_updates", [event, event], [event], [("v", "x", 0, 1, 40)], [("w", "x", 0, 2, 50)])
+    rows = J.enrich_stream(moves, temperatures, scratch + "/job").collect()
+    assert sorted((r["offset"], r["temperature"]) for r in rows) == [(0, "11"), (1, "11"), (2, "11")]
