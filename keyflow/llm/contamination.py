@@ -212,17 +212,6 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
-def in_halves(benchmark: DataFrame) -> DataFrame:
-    """Items of one text (item_id, text) as question and answer: the first and the second half of the words."""
-    words = F.split(F.trim("text"), r"\s+")
-    half = F.ceil(F.size(words) / 2).cast("int")
-    return benchmark.select(
-        "item_id",
-        F.concat_ws(" ", F.slice(words, F.lit(1), half)).alias("question"),
-        F.concat_ws(" ", F.slice(words, half + 1, F.size(words))).alias("answer"),
-    )
-
-
 def item_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every document (doc_id, text) that holds an item (item_id, question, answer): a row for each item it holds.
 

@@ -16,9 +16,9 @@ from __future__ import annotations
 import os
 import re
 import string
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 
@@ -51,7 +51,10 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._normalizer = self._tokenizer.normalizer
+        normalizer = self._tokenizer.normalizer
+        # Letters that become a letter and a mark when normalised; the mark joins the punctuation behind it.
+        letters = [c for c in map(chr, range(128, sys.maxunicode)) if c.isalpha()] if normalizer else []
+        self._broken = {c for c in letters if not normalizer.normalize_str(c).isalpha()}
         self._words = chunks == WORDS
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("(" + "|".join(added) + ")") if added else None
@@ -76,7 +79,7 @@ class ChunkEncoder:
 
     def learn(self, chunks: Iterable[str]) -> dict[str, bytes]:
         """The memory of chunk ids, as little-endian 32-bit integers, holding all of `chunks` until the next call."""
-        known = self._known
+        known, broken = self._known, self._broken
         for c in self._passing:
             known.pop(c, None)
         chunks = set(chunks)
@@ -87,24 +90,18 @@ class ChunkEncoder:
         self._passing = [c for c in new if len(c) > LONG]
         if self._words:
             # A word and the punctuation behind it are tokenized apart, so most new chunks are a word seen before.
-            parts = {c: (stem, c[len(stem) :]) for c in new if self._is_word(stem := c.rstrip(_PUNCTUATION))}
+            parts = {c: (stem, c[len(stem) :]) for c in new if (stem := c.rstrip(_PUNCTUATION)).isalpha() and (stem.isascii() or broken.isdisjoint(stem))}
             words = [s for s in {s for s, _ in parts.values()} if s not in known]
             rest = [c for c in {c for c in new if c not in parts} | {tail for _, tail in parts.values()} if c not in known]
             self._passing += [s for s in words if len(s) > LONG]
         else:
-            parts, words = {}, [c for c in new if c[0] == " " and self._is_word(c[1:])]
+            parts, words = {}, [c for c in new if c[0] == " " and c[1:].isalpha() and (c.isascii() or broken.isdisjoint(c))]
             rest = new.difference(words)
         known.update(self._encode_words(words))
         known.update(self._encode_each(list(rest)))
         known.update([(c, known[stem] + known[tail]) for c, (stem, tail) in parts.items() if tail])
         return known
 
-    def _is_word(self, chunk: str) -> bool:
-        """Whether a chunk is letters alone, also once normalised: some letters become a letter and a mark."""
-        if not chunk.isalpha():
-            return False
-        return chunk.isascii() or self._normalizer is None or self._normalizer.normalize_str(chunk).isalpha()
-
     def _encode_each(self, chunks: list[str]) -> list[tuple[str, bytes]]:
         encoded = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [(c, array("I", e.ids).tobytes()) for c, e in zip(chunks, encoded)]
@@ -129,25 +126,6 @@ class ChunkEncoder:
             out.append(b"".join(map(known.__getitem__, chunks)))
         return b"".join(out)
 
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text in turn. Texts are taken together until they hold SLICE characters."""
-        group: list[list[str]] = []
-        size = 0
-        for text in texts:
-            if size + len(text or "") > SLICE:
-                yield from self._joined(group)
-                group, size = [], 0
-            if len(text or "") > SLICE:
-                yield self.encode(text)
-            else:
-                group.append(list(chain.from_iterable(self.chunks(text or ""))))
-                size += len(text or "")
-        yield from self._joined(group)
-
-    def _joined(self, group: list[list[str]]) -> list[bytes]:
-        known = self.learn(chain.from_iterable(group))
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in group]
-
 
 _encoders: dict[tuple[int, str], ChunkEncoder] = {}
 

@@ -92,7 +92,7 @@ def encode_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: i
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            encoded = ids_of.encode_all(t.as_py() for t in batch.column("text"))
+            encoded = (ids_of.encode(t.as_py()) for t in batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

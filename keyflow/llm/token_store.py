@@ -54,7 +54,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int
 
         for batch in batches:
             doc_ids, ids, size = [], [], 0
-            encoded = ids_of.encode_all(t.as_py() for t in batch.column("text"))
+            encoded = (ids_of.encode(t.as_py()) for t in batch.column("text"))
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)
                 ids.append(own + end)

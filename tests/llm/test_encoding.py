@@ -47,7 +47,7 @@ def test_every_letter_before_punctuation(kind):
     encoder = ChunkEncoder(tokenizer_text(FILES[kind]), kind)
     letters = [c for c in map(chr, range(0x80, 0x3000)) if c.isalpha()]
     texts = [f"x{c}! {c}. a{c}'s" for c in letters]
-    assert list(encoder.encode_all(texts)) == [array("I", ids(kind, t)).tobytes() for t in texts]
+    assert list(map(encoder.encode, texts)) == [array("I", ids(kind, t)).tobytes() for t in texts]
 
 
 @pytest.mark.parametrize("kind", [WORDS, SPACED])
@@ -55,7 +55,7 @@ def test_long_chunks_are_not_remembered(kind):
     encoder = ChunkEncoder(tokenizer_text(FILES[kind]), kind)
     rng = random.Random(1)
     texts = ["".join(rng.choices("字词句文", k=500)) + "!" for _ in range(200)]  # made up: a script without spaces
-    assert list(encoder.encode_all(texts)) == [array("I", ids(kind, t)).tobytes() for t in texts]
+    assert list(map(encoder.encode, texts)) == [array("I", ids(kind, t)).tobytes() for t in texts]
     encoder.encode("a")
     assert sum(map(len, encoder._known)) < 2000
 
