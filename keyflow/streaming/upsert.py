@@ -55,7 +55,7 @@ def upsert_latest(
 
     Rows whose values are all null are tombstones. They stay in the table
     with their order, so an older record landing later cannot bring a deleted
-    key back; readers drop them with `live_rows`.
+    key back; readers skip them.
     """
     latest = changes.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_r"))
     rows = latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + values])
@@ -67,14 +67,6 @@ def upsert_latest(
     rows.write.mode("overwrite").parquet(_version_path(table, batch_id))
 
 
-def live_rows(df: DataFrame, values: list[str]) -> DataFrame:
-    """Rows of an upserted table that are not tombstones."""
-    alive = F.lit(False)
-    for v in values:
-        alive = alive | F.col(v).isNotNull()
-    return df.where(alive)
-
-
 def current_version(spark: SparkSession, table: str) -> int:
     """The highest version written under `table`, or -1 when there is none.
 
