@@ -82,8 +82,7 @@ def filter_tokens(stream: DataFrame, folder: str, substrings: list[str]) -> Data
     return _token_job(
         stream,
         folder,
-        "feed_topics",
-    "filter_tokens",
+        "filter_tokens",
         lambda s: T.filter_tokens(s, substrings),
         kv_line(F.col("key"), F.col("token")),
     )
@@ -585,6 +584,7 @@ def incremental_word_count(stream: DataFrame, folder: str) -> tuple[DataFrame, i
 __all__ = [
     "copy_records",
     "split_lines",
+    "feed_topics",
     "filter_tokens",
     "route_tokens",
     "word_count",
