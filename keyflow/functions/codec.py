@@ -116,6 +116,26 @@ class EntityJson:
             .when(wrong, F.lit(WRONG_TYPE))
         )
 
+    def mended(self) -> Column:
+        """The payload as JSON text with faults of plain meaning mended; null if it holds no object.
+
+        An object alone in an array is taken out, unknown fields go, and
+        integers in quotes or with a fraction become integers. The text may
+        still be undecodable.
+        """
+        alone = F.json_array_length(F.col(self.TEXT)) == 1
+        inner = F.try_variant_get(F.col(self.PARSED), "$[0]", "map<string,variant>")
+        known = F.map_filter(F.coalesce(F.col(self.FIELDS), F.when(alone, inner)), lambda name, _: name.isin(self.order))
+
+        def mend(name: Column, value: Column) -> Column:
+            kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+            whole = F.when((kind == "STRING") & text.rlike(r"^-?(0|[1-9][0-9]*)\z"), text).when(
+                kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double").try_cast("int").cast("string")
+            )
+            return F.when(name.isin(self.int_fields) & whole.isNotNull(), F.try_parse_json(whole)).otherwise(value)
+
+        return F.to_json(F.transform_values(known, mend))
+
     def fields(self) -> list[Column]:
         """Typed fields of a decodable payload, in declared order."""
         fields = F.col(self.FIELDS)

@@ -29,11 +29,13 @@ def as_of_join(
     table: DataFrame,
     event_key: str,
     bucket_ms: int = config.TIME_BUCKET_MS,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Events with `table_value`, the as-of value of table key == events[event_key].
 
     `events` keeps all its columns; `table` is a changelog with key, value,
-    offset and timestamp. Events with no current value are dropped.
+    offset and timestamp. Events with no current value are dropped, or
+    with `keep_all` have a null.
     """
     ev_cols = events.columns
     ev = events.select(
@@ -75,7 +77,8 @@ def as_of_join(
         "_event",
         F.coalesce(F.last("_tv", ignorenulls=True).over(inside), F.col("_carried")).alias("_value"),
     )
-    return looked.where((F.col("_side") == _EVENT) & F.col("_value.v").isNotNull()).select(
+    valued = F.lit(keep_all) | F.col("_value.v").isNotNull()
+    return looked.where((F.col("_side") == _EVENT) & valued).select(
         "_event.*", F.col("_value.v").alias("table_value")
     )
 

@@ -46,3 +46,17 @@ def peaks(periods: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFra
     most = F.max(F.struct("users", (-F.unix_micros("at")).alias("earliest"))).alias("peak")
     peak = counted.groupBy("city").agg(most)
     return peak.select("city", F.col("peak.users").alias("peak_users"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"))
+
+
+def origins(periods: DataFrame, until: int) -> DataFrame:
+    """(home, city, users, hours): where the visitors of every city come from, and how long they stay.
+
+    A user's home is the city where its stays add up to the longest time; of
+    several, the first by code point. Stays without end last until `until`, in
+    epoch microseconds.
+    """
+    end = F.coalesce(F.unix_micros("valid_to"), F.lit(until))
+    spent = periods.groupBy("user", "city").agg(F.sum(end - F.unix_micros("valid_from")).alias("micros"))
+    homes = spent.groupBy("user").agg(F.min(F.struct(-F.col("micros"), "city")).alias("first")).select("user", F.col("first.city").alias("home"))
+    hours = (F.sum("micros") / F.lit(3.6e9)).alias("hours")
+    return spent.join(homes, "user").groupBy("home", "city").agg(F.count("*").alias("users"), hours)

@@ -83,6 +83,24 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return _rows_where(classified, F.col("reason").isNotNull(), cols)
 
 
+REPAIRABLE = ["not_object", "unknown_field", "wrong_type"]
+
+
+def repaired(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
+    """Every undecodable record with its payload, `fault` and, once mended, its fields.
+
+    `is_repaired` tells the records that decode to an entity with an id; the
+    fields of the others are null.
+    """
+    mended = F.when(F.col("reason").isin(REPAIRABLE), codec.mended())
+    kept = [F.col(c) for c in ("partition", "offset", "key", "timestamp")]
+    bad = _rows_where(classified, F.col("reason").isNotNull(), [*kept, F.col("reason").alias("fault"), F.col("value").alias("payload"), mended.alias("value")])
+    again = classify(bad, codec)
+    fields = dict(zip(codec.order, codec.fields()))
+    good = F.col("value").isNotNull() & F.col("reason").isNull() & ~F.col("is_null") & fields["id"].isNotNull()
+    return _rows_where(again, F.lit(True), [*kept, F.col("fault"), F.col("payload"), good.alias("is_repaired"), *[F.when(good, f).alias(n) for n, f in fields.items()]])
+
+
 def strict(classified: DataFrame, codec: EntityJson = STUDENT_JSON) -> DataFrame:
     """Decoded rows, failing the job on the first record that cannot be decoded."""
     failure = F.raise_error(

@@ -11,6 +11,7 @@ from keyflow import config
 from keyflow.plans import sql_parts as S
 from keyflow.sources.batches import landed_batches
 from keyflow.sources.topics import TOPIC_TABLES, read_table
+from keyflow.streaming.followed import RESULT_CHANGES, TABLE_CHANGES, amend_temperatures, follow_table
 from keyflow.streaming.named import NamedStore, poll, resume
 
 # The topic of each landing.
@@ -103,3 +104,67 @@ unread AS (SELECT g.group_id, i.* FROM ids i JOIN (SELECT DISTINCT group_id, top
   WHERE c.position IS NULL OR i."offset" >= c.position)
 SELECT group_id, topic, "partition", batch, count(*) AS records, max("offset") + 1 AS position FROM unread GROUP BY ALL
 """
+
+
+def publish_table_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the tables of user locations and city temperatures up to date batch by batch; returns all changes published.
+
+    Tables and changes lie in the folder `root` (by default a fresh one).
+    Calling this again with the same folder goes on behind the last batch.
+    """
+    root = root or config.run_folder(spark, "tables")
+    batches = landed_batches(read_table(spark, tables_dir, "landing_batches"))
+
+    def follow(table: str) -> DataFrame:
+        topic, landing = TOPICS[table], read_table(spark, tables_dir, table)
+        store = NamedStore(spark, root, topic)
+        for landed in batches:
+            follow_table(store, topic, landing, landed)
+        return store.log("changes", TABLE_CHANGES).select(F.lit(topic).alias("topic"), "batch", "key", "old_value", "new_value")
+
+    with ThreadPoolExecutor(2) as side_by_side:
+        locations, temperatures = side_by_side.map(follow, ["location_updates", "temperature_updates"])
+    return locations.unionByName(temperatures)
+
+
+def _table_changes(table: str) -> str:
+    return (
+        f"SELECT '{TOPICS[table]}' AS topic, upto AS batch, key, lag(value) OVER (PARTITION BY key ORDER BY upto) AS old_value, value AS new_value "
+        f'FROM (SELECT upto, key, last(value ORDER BY "offset") AS value FROM ({_batched(table)}) JOIN '
+        "(SELECT DISTINCT batch AS upto FROM landing_batches) ON batch <= upto WHERE key IS NOT NULL GROUP BY upto, key)"
+    )
+
+
+PUBLISH_TABLE_CHANGES_SQL = (
+    f"SELECT * FROM ({_table_changes('location_updates')} UNION ALL {_table_changes('temperature_updates')}) "
+    "WHERE old_value IS DISTINCT FROM new_value"
+)
+
+
+def amend_user_temperatures(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Location events with their city's temperature as batches land, and every correction that late records call for.
+
+    Results and changes lie in the folder `root` (by default a fresh one).
+    Calling this again with the same folder goes on behind the last batch.
+    """
+    store = NamedStore(spark, root or config.run_folder(spark, "amended"), "user-temperatures")
+    tables = ["location_updates", "temperature_updates"]
+    topics, landings = tuple(TOPICS[t] for t in tables), [read_table(spark, tables_dir, t) for t in tables]
+    for landed in landed_batches(read_table(spark, tables_dir, "landing_batches")):
+        amend_temperatures(store, topics, *landings, landed)
+    return store.log("changes", RESULT_CHANGES)
+
+
+AMEND_USER_TEMPERATURES_SQL = f"""
+WITH ends AS (SELECT DISTINCT batch AS upto FROM landing_batches),
+both_sides AS (SELECT upto, value AS city, "timestamp" AS ts, 1 AS side, "offset" AS off, "partition" AS p, key AS u, NULL::STRUCT(v VARCHAR) AS tv
+    FROM ({_batched("location_updates")}) JOIN ends ON batch <= upto WHERE key IS NOT NULL AND value IS NOT NULL
+  UNION ALL SELECT upto, key, "timestamp", 0, "offset", "partition", NULL, {{'v': value}}
+    FROM ({_batched("temperature_updates")}) JOIN ends ON batch <= upto WHERE key IS NOT NULL),
+looked AS (SELECT *, last_value(tv IGNORE NULLS) OVER (PARTITION BY upto, city ORDER BY ts, side, off
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS known FROM both_sides),
+results AS (SELECT upto, p, off, u, city, known.v AS now, lag(known.v) OVER (PARTITION BY p, off ORDER BY upto) AS before FROM looked WHERE side = 1)
+SELECT upto AS batch, p AS "partition", off AS "offset", u AS "user", city,
+  CASE WHEN before IS NULL THEN 'new' WHEN now IS NULL THEN 'withdrawn' ELSE 'corrected' END AS change, now AS temperature
+FROM results WHERE now IS DISTINCT FROM before
+"""

@@ -51,6 +51,30 @@ class NamedStore:
         table.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def log(self, name: str, schema: str) -> DataFrame:
+        """What all versions so far have written under `name`."""
+        paths = [self._path(v, name) for v in range(1, self.version + 1)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def part_versions(self, name: str) -> dict[int, int]:
+        """The parts of a table that is kept in parts, each with the version that wrote it last."""
+        return {r["part"]: r["version"] for r in self.table(f"{name}_parts", "part int, version int").collect()}
+
+    def parts(self, name: str, schema: str, wanted: set[int]) -> DataFrame:
+        """The rows of the `wanted` parts of a table."""
+        paths = [f"{self._path(v, name)}/part={p}" for p, v in self.part_versions(name).items() if p in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write_parts(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the parts that the column `part` of `rows` names; the others stay where earlier versions wrote them."""
+        path = self._path(self.version + 1, name)
+        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        new = {r["part"]: self.version + 1 for r in written.select("part").distinct().collect()}
+        versions = list((self.part_versions(name) | new).items())
+        self.write(f"{name}_parts", self.spark.createDataFrame(versions, "part int, version int").coalesce(1))
+        return written
+
     def commit(self, positions: DataFrame) -> None:
         """Complete the next version with the table of its positions; it becomes the latest."""
         self.write(POSITIONS, positions)
