@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow import config
 from keyflow.functions.codec import STUDENT_FIELDS, decode_long, encode_long
@@ -24,7 +23,8 @@ from keyflow.operators.periods import latest_of_instant, stays
 from keyflow.operators.windows import tumbling_counts
 from keyflow.sources.kafka import send
 from keyflow.sources.topics import RECORD_ID
-from keyflow.streaming import state as ST
+from keyflow.streaming.followed import merge_latest
+from keyflow.streaming.named import NamedStore
 from keyflow.streaming.parted import PartedTable
 from keyflow.streaming.runner import (
     BATCH_ID,
@@ -285,37 +285,38 @@ def watermark_word_count(stream: DataFrame, folder: str, width: str = config.WIN
     )
 
 
+CITY_COUNTS = "city string, users long, updated boolean"
+
+
 def city_user_count(stream: DataFrame, folder: str) -> DataFrame:
-    """Users currently in each city, with retractions, kept under the job's checkpoint.
+    """Users currently in each city, with retractions, kept in a store beside the job's checkpoint.
 
-    A per-user state remembers the latest record applied and turns each
-    user's batch into -1 / +1 deltas; the per-city sum is a built-in
-    streaming aggregate in update mode. Copies of a record cannot apply twice.
+    Each micro-batch merges its users' latest cities into a stored table. What
+    that changes takes a user from the old city and adds one to the new; a
+    user's other records only name cities, which keep a row at 0. Copies and
+    older records change nothing, and a busy user is one row per task.
     """
     spark = stream.sparkSession
-    deltas = (
-        stream.where(F.col("key").isNotNull())
-        .select("key", "value", "offset")
-        .groupBy("key")
-        .applyInPandasWithState(
-            ST.city_deltas,
-            outputStructType=ST.CITY_DELTAS_SCHEMA,
-            stateStructType=ST.CITY_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    counts = deltas.groupBy("city").agg(F.sum("delta").alias("users"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        store = NamedStore(df.sparkSession, folder, "state")
+        if store.version > batch_id:
+            return  # this batch was complete before a restart
         df = df.persist()
-        write_batch(df, f"{folder}/updates", batch_id)
-        write_batch_lines(df, kv_line(F.col("city"), F.col("users")), f"{folder}/printed", batch_id)
+        moves = merge_latest(store, "users", df)
+        left = moves.select(F.col("old_value").alias("city"), F.lit(-1).cast("long").alias("users"))
+        entered = moves.select(F.col("new_value").alias("city"), F.lit(1).cast("long").alias("users"))
+        named = df.where("key IS NOT NULL").select(F.col("value").alias("city"), F.lit(0).cast("long").alias("users")).distinct()
+        changes = left.unionByName(entered).unionByName(named).where("city IS NOT NULL").withColumn("updated", F.lit(True))
+        before = store.table("counts", CITY_COUNTS).withColumn("updated", F.lit(False))
+        both = before.unionByName(changes).groupBy("city").agg(F.sum("users").alias("users"), F.max("updated").alias("updated"))
+        counts = store.write("counts", both)
+        write_batch_lines(counts.where("updated"), kv_line(F.col("city"), F.col("users")), f"{folder}/printed", batch_id)
+        store.commit(df.sparkSession.createDataFrame([(batch_id,)], "batch_id long").coalesce(1))
         df.unpersist()
 
-    run_available(counts, f"{folder}/checkpoint", "city_user_count", mode="update", batch=batch)
-    updates = read_batches(spark, f"{folder}/updates")
-    return latest_updates(updates, ["city"], ["users"]).select("city", F.col("users").cast("bigint"))
+    run_available(stream.select("key", "offset", "value"), f"{folder}/checkpoint", "city_user_count", batch=batch)
+    return NamedStore(spark, folder, "state").table("counts", CITY_COUNTS).select("city", "users")
 
 
 def location_history(stream: DataFrame, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyflow.plans import locations, text
+from keyflow.plans import locations, streams, text
 from keyflow.sources.topics import SCHEMAS, read_table, read_topic_stream
 from keyflow.streaming import jobs as J
 from tests import support
@@ -186,3 +187,17 @@ def test_copies_on_live_streams_change_nothing(spark, scratch):
     moves = _landed(spark, scratch, "location_updates", [event, event], [event], [("v", "x", 0, 1, 40)], [("w", "x", 0, 2, 50)])
     rows = J.enrich_stream(moves, temperatures, scratch + "/job").collect()
     assert sorted((r["offset"], r["temperature"]) for r in rows) == [(0, "11"), (1, "11"), (2, "11")]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.split_lines, text.SPLIT_LINES_SQL),
+        (streams.filter_tokens, text.FILTER_TOKENS_SQL),
+        (streams.route_tokens, text.ROUTE_TOKENS_SQL),
+        (streams.initial_count, text.INITIAL_COUNT_SQL),
+        (streams.user_temperature, locations.USER_TEMPERATURE_SQL),
+    ],
+)
+def test_streamed_jobs_match_reference_sql(spark, sf001, duck_sf001, job, sql):
+    support.assert_same_rows(job(spark, sf001), duck_sf001, sql)

@@ -63,6 +63,31 @@ def test_golden_payload_classes(spark):
     assert decoded[0].id is None and decoded[0].is_null
 
 
+def test_payloads_of_plain_meaning_are_mended(spark):
+    # Deliberately faulty payloads made up for the test, with the age after mending or None if lost.
+    faulty = {
+        b'[{"id": "a", "age": "21", "nick": "x"}]': 21,
+        b'{"id": "a", "age": 21.7}': 21,
+        b'{"id": "a", "age": -0.5}': 0,
+        b'{"id": "a", "age": 100.0}': 100,
+        b'{"id": "a", "color": 3}': 0,
+        b'{"id": "a", "age": "21.7"}': None,
+        b'{"id": "a", "age": "021"}': None,
+        b'{"id": "a", "age": "99999999999"}': None,
+        b'{"id": null, "age": "3"}': None,
+        b'{"id": 7, "age": "3"}': None,
+        b'[{"id": "a"}, {"id": "b"}]': None,
+        b"[]": None,
+        b"[null]": None,
+        b'"a"': None,
+        b'{"id": "a"': None,
+        b"": None,
+    }
+    rows = TR.repaired(_payloads(spark, [*faulty, b'{"id": "fine"}', None])).collect()
+    assert {bytes(r.payload): r.age for r in rows} == faulty
+    assert all(r.is_repaired == (r.age is not None) for r in rows)
+
+
 def test_strict_decoding_fails_on_bad_payload(spark):
     with pytest.raises(Exception, match="undecodable payload"):
         TR.strict(_payloads(spark, [b'{"id":"a"}', b"{bad"])).collect()
@@ -151,6 +176,7 @@ JOBS = [
     ("student_total_distance", "STUDENT_TOTAL_DISTANCE_SQL"),
     ("accumulate_track", "ACCUMULATE_TRACK_SQL"),
     ("consume_students", "CONSUME_STUDENTS_SQL"),
+    ("replay_bad_payloads", "REPLAY_BAD_PAYLOADS_SQL"),
 ]
 
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.operators import tables as TB
 from keyflow.operators.joins import as_of_join
@@ -75,6 +76,7 @@ JOBS = [
     ("city_user_count_batch", "CITY_USER_COUNT_SQL"),
     ("location_history_batch", "LOCATION_HISTORY_SQL"),
     ("history_changelog", "HISTORY_CHANGELOG_SQL"),
+    ("visitor_origins", "VISITOR_ORIGINS_SQL"),
     ("user_temperature_batch", "USER_TEMPERATURE_SQL"),
     ("swap_user_city", "SWAP_USER_CITY_SQL"),
     ("city_residents", "CITY_RESIDENTS_SQL"),
@@ -109,3 +111,19 @@ def test_city_count_laws(spark, sf001):
     changelog = TB.count_changelog(distinct_records(plans._locations(spark, sf001)))
     last = changelog.selectExpr("city", "struct(offset, partition, step, users) s").groupBy("city").agg({"s": "max"})
     assert {r.city: r["max(s)"].users for r in last.collect()} == counts
+
+
+def test_histories_of_a_busy_user_come_from_many_tasks(spark):
+    rows = [("busy", f"c{o % 7}", 0, 3 * o, o) for o in range(100)] + [("calm", "c", 1, 0, 0), (None, "c", 0, 1, 0), ("calm", None, 1, 1, 0)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = TB.history_changelog(landing(spark, rows), block=8).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    cities = [r[1] for r in rows[:100]]
+    assert {(r.user, r.offset): r.cities for r in got} == {("busy", 3 * o): cities[: o + 1] for o in range(100)} | {("calm", 0): ["c"]}
+    assert len({r.task for r in got if r.user == "busy"}) > 3
