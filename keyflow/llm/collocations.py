@@ -8,8 +8,9 @@ full circle. So phrases of all lengths are counted in the same scans, and most
 phrases never are.
 
 Which phrases were seen often enough is kept in a table of fixed size, indexed
-by a hash. Phrases that share an entry may join in needlessly or early, which
-costs time but changes no count.
+by a hash. Phrases that share an entry may join in needlessly or early, but
+never before their parts did. So each is counted for its full circle, and
+shared entries cost time but change no count.
 """
 
 from __future__ import annotations
@@ -115,7 +116,8 @@ class PhraseCounter:
                 yield self._batch(lang, [word[at + k] for k in range(size)], times, joined[at])
             since = np.full(len(phrase), NEVER, dtype=np.uint8)
             possible = np.flatnonzero(joined <= NEVER)
-            since[possible] = self._since(phrase[possible])
+            # Another phrase may have filled the entry before this one could join in.
+            since[possible] = np.maximum(self._since(phrase[possible]), joined[possible] - 1)
 
     def _batch(self, lang: str, words: list[np.ndarray], times: np.ndarray, joined: np.ndarray, named: list[str] | None = None) -> pa.RecordBatch:
         n = len(times)

@@ -107,6 +107,17 @@ def test_collocations_equal_a_count_of_everything(spark, shards):
     assert sorted(map(tuple, got)) == strongest_phrases(rows, 40, 9)
 
 
+def test_phrases_that_share_entries_are_counted_whole(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(300):
+        text = " ".join(f"w{rng.randrange(4000)}" for _ in range(30))
+        rows += [("xa", f"{text}. {k} {copy}") for copy in range(rng.randint(1, 4))]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations.collocations(docs, top=5000, threshold=3, entries=1 << 15).collect()  # about as many phrases as entries
+    assert sorted(map(tuple, got)) == strongest_phrases(rows, 5000, 3)
+
+
 def test_phrases_across_buffers_count_once(monkeypatch):
     text = "a b c d e f g h. " * 40
     frequent = np.zeros(1 << 15, np.uint8)
