@@ -18,14 +18,22 @@ from keyflow.llm.tables import read_table, saved, tokenizer_text, use_small_batc
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# The probability from which on a text's own language counts more than its label.
+CLEAR = 0.9
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in missing languages, as far as there are labelled documents to learn from."""
+    """Drop documents without any letter, and name the language of the others.
+
+    A text that is clearly in one language gets that one, whatever its label
+    says. Otherwise the label stays, and a missing one is filled in, as far as
+    there are labelled documents to learn from.
+    """
     use_small_batches(spark)
-    network = learned_network(docs)
-    language = F.nullif(predicted_language("text", network)["lang_pred"], F.lit(UNKNOWN))
-    written = docs.where(F.col("text").rlike(r"\p{L}"))
-    return written.withColumn("lang", F.coalesce("lang", language)).select(*COLUMNS)
+    written = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", predicted_language("text", learned_network(docs)))
+    language = F.nullif("_found.lang_pred", F.lit(UNKNOWN))
+    clear = F.when(F.col("_found.score") >= CLEAR, language)
+    return written.withColumn("lang", F.coalesce(clear, "lang", language)).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +66,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 ids."""
-    return pack(docs, tokenizer_text("word_bpe_49k.json"), end_id=1, capacity=4096)
+    """Pack the documents into sequences of 4096 ids, each in one language."""
+    return pack(docs, tokenizer_text("word_bpe_49k.json"), end_id=1, capacity=4096, by="lang")
 
 
 STAGES = [

@@ -97,6 +97,20 @@ def test_packing_keeps_every_id(docs):
     assert len({r["sequence_id"] for r in rows}) <= math.ceil(total / 100) + 1
 
 
+def test_groups_are_packed_apart(spark):
+    rows = [(i, "a b c " * (i % 7), (None, "", "x", "y")[i % 4]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    packed = packing.pack(docs, tokenizer_text(FILES[WORDS]), end_id=1, capacity=50, by="lang").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in packed) == [(i, lang) for i, _, lang in rows]
+    sequences: dict[int, list] = {}
+    for r in packed:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"], r["lang"]))
+    for places in sequences.values():
+        places.sort(key=lambda p: p[0])
+        assert len({lang for *_, lang in places}) == 1 and sum(length for _, length, _ in places) <= 50
+        assert [offset for offset, *_ in places] == [sum(p[1] for p in places[:k]) for k in range(len(places))]
+
+
 def test_store_round_trip(spark, docs, scratch):
     path = f"{scratch}/ids"
     token_store.write_token_ids(docs, path, tokenizer_text(FILES[SPACED]), end_id=2)
