@@ -19,17 +19,16 @@ def stays(events: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFram
     """(user, city, valid_from, valid_to): the unbroken stays that `latest_of_instant` rows describe.
 
     A value sets the city, a null clears it, a repeated value changes nothing.
-    valid_to is null while a stay lasts. Every change ends the stay before it,
-    so a stay is read off the change behind it, or else is the key's last.
+    valid_to is null while a stay lasts. Every change ends the stay before it:
+    scanned backwards in time, each stay finds its end in the row before.
     """
     columns = ["timestamp", "value"]
     bucket = time_bucket("timestamp", bucket_ms)
     known = previous_values(events.select("key", *columns), ["key"], ["timestamp"], bucket, ["value"])
     changes = known.where(~F.col("value").eqNullSafe(F.col("prev.value"))).select("key", *columns)
-    ended = previous_values(changes, ["key"], ["timestamp"], bucket, columns, name="stay").select("key", "stay.*", F.col("timestamp").alias("valid_to"))
-    last = changes.groupBy("key").agg(F.max(F.struct(*columns)).alias("stay")).select("key", "stay.*", F.lit(None).cast("timestamp").alias("valid_to"))
-    both = ended.unionByName(last).where("value IS NOT NULL")
-    return both.select(F.col("key").alias("user"), F.col("value").alias("city"), F.col("timestamp").alias("valid_from"), "valid_to")
+    backwards = changes.withColumn("back", -F.unix_micros("timestamp"))
+    ended = previous_values(backwards, ["key"], ["back"], -bucket, ["timestamp"], name="next").where("value IS NOT NULL")
+    return ended.select(F.col("key").alias("user"), F.col("value").alias("city"), F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"))
 
 
 def peaks(periods: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
