@@ -127,3 +127,10 @@ def test_histories_of_a_busy_user_come_from_many_tasks(spark):
     cities = [r[1] for r in rows[:100]]
     assert {(r.user, r.offset): r.cities for r in got} == {("busy", 3 * o): cities[: o + 1] for o in range(100)} | {("calm", 0): ["c"]}
     assert len({r.task for r in got if r.user == "busy"}) > 3
+
+
+def test_small_blocks_of_long_histories_are_not_put_into_one_task(spark):
+    rows = [("busy", f"c{o % 7}", 0, o, o) for o in range(200)]
+    got = TB.history_changelog(landing(spark, rows), block=8).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.offset: r.cities for r in got} == {o: [r[1] for r in rows[: o + 1]] for o in range(200)}
+    assert len({r.task for r in got}) > 3
