@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow import config
@@ -15,20 +15,44 @@ def latest_of_instant(records: DataFrame) -> DataFrame:
     return last.select("key", "timestamp", "last.*")
 
 
-def stays(events: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:
+# Records of a user that one task puts in order; the users with more are few.
+BUSY = 100_000
+
+
+def stays(events: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS, busy: int = BUSY) -> DataFrame:
     """(user, city, valid_from, valid_to): the unbroken stays that `latest_of_instant` rows describe.
 
     A value sets the city, a null clears it, a repeated value changes nothing.
-    valid_to is null while a stay lasts. Every change ends the stay before it:
-    scanned backwards in time, each stay finds its end in the row before.
+    valid_to is null while a stay lasts. Every change ends the stay before it.
+
+    The history of most users is put in order in one place, with one shuffle.
+    Only that of users with more than `busy` rows is cut by time and spread
+    over many tasks. `events` is read several times.
     """
-    columns = ["timestamp", "value"]
+    rows = events.select("key", "timestamp", "value")
+    crowded = F.broadcast(rows.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > busy).select("key"))
+    ended = _ended(rows.join(crowded, "key", "left_anti")).unionByName(_ended_by_slices(rows.join(crowded, "key", "left_semi"), bucket_ms))
+    return ended.where("value IS NOT NULL").select(
+        F.col("key").alias("user"), F.col("value").alias("city"), F.col("timestamp").alias("valid_from"), F.col("until").alias("valid_to")
+    )
+
+
+def _ended(rows: DataFrame) -> DataFrame:
+    """(key, timestamp, value, until): every change of a key's value, and when the next one came."""
+    in_time = Window.partitionBy("key").orderBy("timestamp")
+    known = rows.withColumn("before", F.lag("value").over(in_time))
+    changes = known.where("NOT value <=> before").drop("before")
+    return changes.withColumn("until", F.lead("timestamp").over(in_time))
+
+
+def _ended_by_slices(rows: DataFrame, bucket_ms: int) -> DataFrame:
+    """As `_ended`, with each key's history cut by time; scanned backwards, a change finds the next one in the row before."""
     bucket = time_bucket("timestamp", bucket_ms)
-    known = previous_values(events.select("key", *columns), ["key"], ["timestamp"], bucket, ["value"])
-    changes = known.where(~F.col("value").eqNullSafe(F.col("prev.value"))).select("key", *columns)
+    known = previous_values(rows, ["key"], ["timestamp"], bucket, ["value"])
+    changes = known.where(~F.col("value").eqNullSafe(F.col("prev.value"))).drop("prev")
     backwards = changes.withColumn("back", -F.unix_micros("timestamp"))
-    ended = previous_values(backwards, ["key"], ["back"], -bucket, ["timestamp"], name="next").where("value IS NOT NULL")
-    return ended.select(F.col("key").alias("user"), F.col("value").alias("city"), F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"))
+    ended = previous_values(backwards, ["key"], ["back"], -bucket, ["timestamp"], name="next")
+    return ended.select("key", "timestamp", "value", F.col("next.timestamp").alias("until"))
 
 
 def peaks(periods: DataFrame, bucket_ms: int = config.TIME_BUCKET_MS) -> DataFrame:

@@ -19,7 +19,7 @@ from keyflow.functions.text import has_tokens, lowered
 from keyflow.operators import text as T
 from keyflow.operators import tracking as TR
 from keyflow.operators.joins import as_of_join
-from keyflow.operators.periods import latest_of_instant, stays
+from keyflow.operators.periods import stays
 from keyflow.operators.windows import tumbling_counts
 from keyflow.sources.kafka import send
 from keyflow.sources.topics import RECORD_ID
@@ -375,7 +375,7 @@ def location_periods(stream: DataFrame, folder: str) -> DataFrame:
     periods = PartedTable(spark, f"{folder}/periods", "user string, city string, valid_from timestamp, valid_to timestamp", "user")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        parts = applied.keep_latest(latest_of_instant(df), ["key", "timestamp"], ["offset"])
+        parts = applied.keep_latest(df, ["key", "timestamp"], ["offset"])
         if parts:
             periods.replace(stays(applied.read(parts)), parts)
 

@@ -2,7 +2,7 @@
 
 import random
 
-from keyflow.operators.periods import latest_of_instant, peaks, stays
+from keyflow.operators.periods import _ended, latest_of_instant, peaks, stays
 from keyflow.plans import locations, streams
 from keyflow.sources.topics import SCHEMAS, read_topic_stream
 from keyflow.streaming import jobs as J
@@ -72,3 +72,17 @@ def test_a_change_rewrites_only_its_parts(spark, scratch):
     assert kept == {f for f in files if f"part={part}/" not in f}
     got = {r["k"]: (r["n"], r["v"]) for r in table.read().collect()}
     assert got == {f"k{i}": (2, "new") if i == 7 else (1, "old") for i in range(100)}
+
+
+def test_busy_and_calm_users_have_the_same_kind_of_history(spark):
+    rng = random.Random(2)
+    rows = [(user, rng.choice(["x", "y", None]), 0, 100 * k + i, rng.randint(0, 90)) for k, (user, n) in enumerate({"busy": 80, "calm": 6, "new": 1}.items()) for i in range(n)]
+    found = stays(latest_of_instant(landing(spark, rows)), busy=10).collect()
+    plain = lambda r: tuple(v.timestamp() if hasattr(v, "timestamp") else v for v in r)
+    assert sorted(map(plain, found), key=str) == sorted(map(plain, expected_stays(rows)), key=str)
+
+
+def test_one_shuffle_puts_the_history_of_calm_users_in_order(spark, capsys):
+    events = landing(spark, [("u", "x", 0, 1, 1), ("v", "y", 0, 2, 2)]).select("key", "timestamp", "value")
+    _ended(events).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
