@@ -80,6 +80,6 @@ def origins(periods: DataFrame, until: int) -> DataFrame:
     """
     end = F.coalesce(F.unix_micros("valid_to"), F.lit(until))
     spent = periods.groupBy("user", "city").agg(F.sum(end - F.unix_micros("valid_from")).alias("micros"))
-    homes = spent.groupBy("user").agg(F.min(F.struct(-F.col("micros"), "city")).alias("first")).select("user", F.col("first.city").alias("home"))
+    home = F.first("city").over(Window.partitionBy("user").orderBy(F.desc("micros"), "city")).alias("home")
     hours = (F.sum("micros") / F.lit(3.6e9)).alias("hours")
-    return spent.join(homes, "user").groupBy("home", "city").agg(F.count("*").alias("users"), hours)
+    return spent.select("*", home).groupBy("home", "city").agg(F.count("*").alias("users"), hours)
