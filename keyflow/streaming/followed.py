@@ -8,7 +8,7 @@ version writes only the parts of a table that its batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join
@@ -17,7 +17,7 @@ from keyflow.sources.topics import distinct_records
 from keyflow.streaming.named import POSITIONS, NamedStore
 
 PARTS = 16
-DAY = 86_400
+HOUR = 3_600
 
 TABLE = "key string, offset long, value string"
 TABLE_CHANGES = "batch long, key string, old_value string, new_value string"
@@ -83,34 +83,53 @@ def _recent(table: DataFrame, start: int) -> DataFrame:
     return table.where(~old).unionByName(last.select("key", "last.*"))
 
 
+def _hour() -> Column:
+    """The part of a result: the hour of its event."""
+    return F.floor(F.unix_seconds("timestamp") / HOUR).cast("int").alias("part")
+
+
+def _stale(known: DataFrame, changes: DataFrame, last: int) -> DataFrame:
+    """(city, part): the hours, up to `last`, in which new temperatures can change what a city's events show.
+
+    A temperature holds until the city's next one, so these are the hours from
+    each new record to the next hour with a record of the city.
+    """
+    hours = known.select("key", _hour(), F.lit(False).alias("new")).unionByName(changes.select("key", _hour(), F.lit(True).alias("new")))
+    recorded = hours.where("key IS NOT NULL").groupBy("key", "part").agg(F.max("new").alias("new"))
+    following = F.coalesce(F.lead("part").over(Window.partitionBy("key").orderBy("part")), F.lit(last))
+    reached = recorded.withColumn("until", F.least(following, F.lit(last))).where("new AND part <= until")
+    return reached.select(F.col("key").alias("city"), F.explode(F.sequence("part", "until")).alias("part")).distinct()
+
+
 def amend_temperatures(store: NamedStore, topics: tuple[str, str], locations: DataFrame, temperatures: DataFrame, landed: Landed) -> None:
     """Enrich the location events of a batch, and amend earlier results that its temperatures change.
 
-    Results lie in parts by day of their events. A batch looks up its own
-    events, and all those from the day of its earliest temperature on; each
-    takes the temperature valid at its time among the records landed so far.
+    Results lie in parts by hour of their events. A batch looks up its own
+    events, and the earlier ones of cities and hours that its temperatures
+    reach; each takes the temperature valid at its time among the records
+    landed so far. Other results in the parts that it rewrites stay as they are.
     Events without one stay stored, as a later batch may bring it. The log
     `changes` gets a row per event whose result is new, corrected or withdrawn.
     """
     (events, changes), positions = _unread(store, dict(zip(topics, (locations, temperatures))), landed)
     if positions is None:
         return
-    day = F.floor(F.unix_seconds("timestamp") / DAY).cast("int").alias("part")
-    new = events.where("key IS NOT NULL AND value IS NOT NULL").select(
+    located = events.where("key IS NOT NULL AND value IS NOT NULL").select(
         "partition", "offset", F.col("key").alias("user"), F.col("value").alias("city"), "timestamp", F.lit(None).cast("string").alias("temperature")
     )
-    days = {r["part"] for r in new.select(day).distinct().collect()}
-    since = changes.where("key IS NOT NULL").agg(F.min(day)).first()[0]
-    if since is not None:
-        days |= {d for d in store.part_versions("results") if d >= since}
-    asked = store.parts("results", RESULTS, days).unionByName(new)
+    new = store.write("events", located)
     known = temperatures.where((F.col("topic") == topics[1]) & between(topics[1], {}, landed))
-    looked = as_of_join(asked, _recent(known, min(days, default=0) * DAY), event_key="city", keep_all=True)
-    before = looked.withColumnsRenamed({"temperature": "before", "table_value": "temperature"})
-    written = store.write_parts("results", before.select("*", day))
+    stale = store.write("stale", _stale(known, changes, max(store.part_versions("results"), default=-1)))
+    hours = {r["part"] for r in new.select(_hour()).union(stale.select("part")).distinct().collect()}
+    old = store.parts("results", RESULTS, hours).select("*", _hour())
+    asked = old.join(stale, ["city", "part"], "left_semi").drop("part").unionByName(new)
+    looked = as_of_join(asked, _recent(known, min(hours, default=0) * HOUR), event_key="city", keep_all=True)
+    amended = looked.withColumnsRenamed({"temperature": "before", "table_value": "temperature"}).select("*", _hour())
+    kept = old.join(stale, ["city", "part"], "left_anti").withColumn("before", F.col("temperature"))
+    written = store.write_parts("results", amended.unionByName(kept))
     change = F.when(F.col("before").isNull(), "new").when(F.col("temperature").isNull(), "withdrawn").otherwise("corrected")
-    amended = written.where("NOT temperature <=> before").select(
+    amendments = written.where("NOT temperature <=> before").select(
         F.lit(landed.batch).cast("long").alias("batch"), "partition", "offset", "user", "city", change.alias("change"), "temperature"
     )
-    store.write("changes", amended)
+    store.write("changes", amendments)
     store.commit(positions)

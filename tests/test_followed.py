@@ -43,3 +43,17 @@ def test_late_temperatures_amend_results(spark, scratch):
     assert sorted(map(tuple, log.collect()), key=str) == [
         (1, "u", "new", "5"), (1, "v", "new", "5"), (2, "v", "corrected", "7"), (3, "u", "withdrawn", None), (3, "w", "new", "1"),
     ]
+
+
+def test_only_hours_that_a_temperature_reaches_are_rewritten(spark, scratch):
+    hour = 3600
+    events = landing(spark, [("u", "x", 0, 0, 1), ("u", "x", 0, 1, 2 * hour), ("v", "q", 0, 2, 2 * hour), ("u", "x", 0, 3, 5 * hour)], "events")
+    degrees = landing(spark, [("x", "5", 0, 0, 0), ("x", "6", 0, 1, 3 * hour), ("q", "1", 0, 2, 0), ("x", "7", 0, 3, hour)], "degrees")
+    store = NamedStore(spark, scratch, "results")
+    for batch, end in ((1, 3), (2, 4)):
+        ends = {("events", 0): 4, ("degrees", 0): end}
+        amend_temperatures(store, ("events", "degrees"), events, degrees, Landed(batch, ends, batch == 2))
+    first = min(store.part_versions("results"))
+    assert {part - first: version for part, version in store.part_versions("results").items()} == {0: 1, 2: 2, 5: 1}
+    parts = store.parts("results", "user string, offset long, temperature string", set(store.part_versions("results")))
+    assert sorted(map(tuple, parts.collect())) == [("u", 0, "5"), ("u", 1, "7"), ("u", 3, "6"), ("v", 2, "1")]
