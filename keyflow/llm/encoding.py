@@ -56,6 +56,10 @@ class ChunkEncoder:
         letters = [c for c in map(chr, range(128, sys.maxunicode)) if c.isalpha()] if normalizer else []
         self._broken = {c for c in letters if not normalizer.normalize_str(c).isalpha()}
         self._words = chunks == WORDS
+        # A byte-level token has a character per byte of text.
+        vocabulary = {} if self._words else self._tokenizer.get_vocab()
+        self._n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("(" + "|".join(added) + ")") if added else None
         self._known: dict[str, bytes] = {}
@@ -94,10 +98,11 @@ class ChunkEncoder:
             words = [s for s in {s for s, _ in parts.values()} if s not in known]
             rest = [c for c in {c for c in new if c not in parts} | {tail for _, tail in parts.values()} if c not in known]
             self._passing += [s for s in words if len(s) > LONG]
+            known.update(self._encode_words(words))
         else:
-            parts, words = {}, [c for c in new if c[0] == " " and c[1:].isalpha() and (c.isascii() or broken.isdisjoint(c))]
-            rest = new.difference(words)
-        known.update(self._encode_words(words))
+            parts, spaced = {}, [c for c in new if c[0] == " " and not c.isspace()]
+            rest = new.difference(spaced)
+            known.update(self._encode_spaced(spaced))
         known.update(self._encode_each(list(rest)))
         known.update([(c, known[stem] + known[tail]) for c, (stem, tail) in parts.items() if tail])
         return known
@@ -110,7 +115,7 @@ class ChunkEncoder:
         """Chunks of letters alone, encoded as one text; the library tells which word an id belongs to."""
         if not words:
             return []
-        encoded = self._tokenizer.encode((" " if self._words else "").join(words), add_special_tokens=False)
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids, word = np.array(encoded.ids, dtype="<u4"), np.array(encoded.word_ids, dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(word)) + 1).tolist(), len(ids)]
         if len(cuts) != len(words) + 1:  # some letters become more than one word when normalised
@@ -118,6 +123,20 @@ class ChunkEncoder:
         data = ids.tobytes()
         return [(w, data[4 * a : 4 * b]) for w, a, b in zip(words, cuts, cuts[1:])]
 
+    def _encode_spaced(self, chunks: list[str]) -> list[tuple[str, bytes]]:
+        """Chunks with a leading space, encoded as one text; the bytes that the tokens cover tell where a chunk ends."""
+        if not chunks:
+            return []
+        (encoded,) = self._tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
+        covered = np.cumsum(self._n_bytes[ids])
+        ends = np.cumsum([len(c) if c.isascii() else len(c.encode()) for c in chunks])
+        last = np.searchsorted(covered, ends)
+        if last[-1] != len(ids) - 1 or (covered[last] != ends).any():  # a normalizer has changed the text
+            return self._encode_each(chunks)
+        data, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
+        return [(c, data[a:b]) for c, a, b in zip(chunks, cuts, cuts[1:])]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` as little-endian 32-bit integers; none for null."""
         out = []

@@ -60,6 +60,15 @@ def test_long_chunks_are_not_remembered(kind):
     assert sum(map(len, encoder._known)) < 2000
 
 
+def test_new_chunks_behind_spaces_are_encoded_as_one_text():
+    encoder = ChunkEncoder(tokenizer_text(FILES[SPACED]), SPACED)
+    each, apart = encoder._encode_each, []
+    encoder._encode_each = lambda chunks: apart.extend(chunks) or each(chunks)
+    text = "one two three*** é4's  (five) 字词"
+    assert encoder.encode(text) == array("I", ids(SPACED, text)).tobytes()
+    assert not [c for c in apart if c.startswith(" ") and c.strip()]
+
+
 def test_counts(docs):
     rows = token_counts.count_tokens(docs, tokenizer_text(FILES[WORDS]), limit=3).collect()
     expected = [(i * 3, len((t or "").encode()), n := len(ids(WORDS, t)), n > 3) for i, t in enumerate(TEXTS)]
